@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.config import new_run_dir
 from reviewlens.operators import ratings as R
-from reviewlens.operators.numbering import number_by_key
+from reviewlens.operators.numbering import number_by_key, number_by_order
 from reviewlens.plans import tables
+from reviewlens.plans.tables import NUMBERED_TABLES_SQL, TYPED_DATE_SQL
 from reviewlens.functions.dates import lenient_timestamp
 from reviewlens.schemas import REVIEW_COLUMNS
 from reviewlens.sources.tables import preview_rows, write_table
@@ -26,7 +27,6 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ORDER = ("review_id_numeric", "user_id_numeric", "business_id_numeric")
 
-RATING_HISTOGRAM_SQL = "SELECT stars, count(*) AS count FROM ratings GROUP BY stars"
 
 
 def write_ratings(ratings: DataFrame, output_path: str, num_output_partitions: int | None = None) -> None:
@@ -141,3 +141,123 @@ def assign_numeric_id_ordered(spark: SparkSession, source_dir: str) -> DataFrame
         "_input_position"
     )
 
+
+
+def upsert_reviews_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews merged by ``review_id`` into a fresh table, keeping each review's latest
+    version (date typed as at ingest)."""
+    from reviewlens.operators.upsert import merge_latest, read_merged
+
+    reviews = tables.numbered(spark, source_dir, "reviews", "_input_position").withColumn(
+        "date", lenient_timestamp("date")
+    )
+    target = new_run_dir(spark, "reviews_latest") + "/reviews"
+    merge_latest(spark, reviews, target, "review_id", "date", "_input_position")
+    return read_merged(spark, target)
+
+
+def append_review_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    order_cols: list,
+    users: DataFrame,
+    businesses: DataFrame,
+    reviews_table: str,
+    ratings_table: str,
+    batch_id: str,
+) -> None:
+    """Add one batch of newly arrived reviews to the numbered reviews table and the ratings
+    table, without renumbering earlier rows.
+
+    Review ids continue after the largest id stored by other batches (orphan reviews
+    included, so ids match a full re-ingest). Both tables are partitioned by ``batch`` and
+    written with dynamic partition overwrite, so a rerun of the same batch replaces its own
+    rows with identical ones and adds nothing.
+    """
+    try:
+        stored = spark.read.parquet(reviews_table).where(F.col("batch") != batch_id)
+        start = stored.agg(F.coalesce(F.max("review_id_numeric"), F.lit(0))).first()[0]
+    except Exception as missing:
+        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
+            raise
+        start = 0
+    numbered = number_by_order(batch, order_cols, "review_id_numeric", start=int(start))
+    numbered = numbered.drop(*[c for c in order_cols if isinstance(c, str)])
+
+    def write_partition(df: DataFrame, path: str) -> None:
+        (
+            df.withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(path)
+        )
+
+    write_partition(numbered, reviews_table)
+    new_reviews = spark.read.parquet(reviews_table).where(F.col("batch") == batch_id)
+    write_partition(R.attach_numeric_ids(new_reviews, users, businesses), ratings_table)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+BUILD_RATINGS_SQL = f"WITH {NUMBERED_TABLES_SQL} SELECT * FROM ratings"
+
+PREVIEW_RATINGS_SQL = f"""WITH {NUMBERED_TABLES_SQL}
+SELECT * FROM ratings ORDER BY review_id_numeric, user_id_numeric, business_id_numeric LIMIT 5"""
+
+RATING_HISTOGRAM_SQL = f"WITH {NUMBERED_TABLES_SQL} SELECT stars, count(*) AS count FROM ratings GROUP BY stars"
+
+ORPHAN_REVIEWS_SQL = f"""WITH {NUMBERED_TABLES_SQL},
+flagged AS (
+    SELECT r.review_id_numeric, r.review_id, r.user_id, r.business_id,
+           EXISTS (SELECT 1 FROM reviewers u WHERE u.user_id = r.user_id) AS user_known,
+           EXISTS (SELECT 1 FROM businesses b WHERE b.business_id = r.business_id) AS business_known
+    FROM numbered_reviews r)
+SELECT review_id_numeric, review_id, user_id, business_id,
+       CASE WHEN user_id IS NULL THEN 'null_user'
+            WHEN business_id IS NULL THEN 'null_business'
+            WHEN NOT user_known THEN 'unknown_user'
+            WHEN NOT business_known THEN 'unknown_business' END AS reason
+FROM flagged WHERE user_id IS NULL OR business_id IS NULL OR NOT user_known OR NOT business_known"""
+
+DUPLICATE_CATALOG_KEYS_SQL = f"""WITH {NUMBERED_TABLES_SQL},
+versions AS (
+    SELECT business_id, count(*) AS n, list(business_id_numeric) AS ids
+    FROM numbered_businesses WHERE business_id IS NOT NULL
+    GROUP BY business_id, name, address, city, state, postal_code, latitude, longitude, stars,
+             review_count, is_open, attributes, categories)
+SELECT business_id, CAST(sum(n) AS BIGINT) AS row_count,
+       list_sort(flatten(list(ids))) AS numeric_ids, count(*) AS versions
+FROM versions GROUP BY business_id HAVING sum(n) >= 2"""
+
+REPEAT_RATINGS_SQL = f"""WITH {NUMBERED_TABLES_SQL}
+SELECT user_id, business_id, count(*) AS rating_rows, count(DISTINCT review_id) AS distinct_reviews,
+       avg(stars) AS mean_stars
+FROM ratings GROUP BY user_id, business_id HAVING count(*) >= 2"""
+
+_REVIEW_REASON_SQL = f"""CASE
+    WHEN r.user_id IS NULL OR NOT EXISTS (SELECT 1 FROM reviewers u WHERE u.user_id = r.user_id)
+        THEN 'missing_user'
+    WHEN r.business_id IS NULL OR NOT EXISTS (SELECT 1 FROM businesses b WHERE b.business_id = r.business_id)
+        THEN 'missing_business'
+    WHEN r.stars IS NULL OR r.stars NOT IN (1, 2, 3, 4, 5) THEN 'bad_stars'
+    WHEN ({TYPED_DATE_SQL}) IS NULL THEN 'bad_date' END"""
+
+QUARANTINE_BAD_REVIEWS_SQL = f"""WITH {NUMBERED_TABLES_SQL},
+checked AS (SELECT r.review_id_numeric, r.review_id, {_REVIEW_REASON_SQL} AS reason FROM numbered_reviews r)
+SELECT review_id_numeric, review_id, reason IS NULL AS valid, reason FROM checked"""
+
+VALID_REVIEWS_SQL = f"""
+SELECT * REPLACE ({TYPED_DATE_SQL} AS date) FROM reviews r WHERE ({_REVIEW_REASON_SQL}) IS NULL"""
+
+ASSIGN_NUMERIC_ID_ORDERED_SQL = """
+SELECT * EXCLUDE (pos),
+       CAST(row_number() OVER (ORDER BY business_id ASC NULLS LAST, pos) AS INTEGER) AS business_id_numeric
+FROM (SELECT *, row_number() OVER () AS pos FROM businesses)"""
+
+UPSERT_REVIEWS_LATEST_SQL = f"""
+SELECT * EXCLUDE (pos, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id
+        ORDER BY date IS NOT NULL DESC, date DESC, pos DESC) AS rn
+    FROM (SELECT * REPLACE ({TYPED_DATE_SQL} AS date), row_number() OVER () AS pos FROM reviews)
+    WHERE review_id IS NOT NULL)
+WHERE rn = 1"""

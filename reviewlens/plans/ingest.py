@@ -144,3 +144,26 @@ def ingest_photos(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ingest entry job over all six tables: one record count per source."""
     return ingest_all(spark, site_specs(source_dir, new_run_dir(spark, "ingest")))
+
+
+# Reference SQL (DuckDB dialect) for the ingests of the site's Parquet tables.
+INGEST_BUSINESSES_SQL = (
+    "SELECT *, CAST(row_number() OVER () AS INTEGER) AS business_id_numeric FROM businesses"
+)
+INGEST_REVIEWERS_SQL = "SELECT *, CAST(row_number() OVER () AS INTEGER) AS user_id_numeric FROM reviewers"
+INGEST_REVIEWS_SQL = (
+    "SELECT * REPLACE ("
+    "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS date), "
+    "CAST(row_number() OVER () AS INTEGER) AS review_id_numeric FROM reviews"
+)
+INGEST_TIPS_SQL = "SELECT * FROM tips"
+INGEST_CHECKINS_SQL = "SELECT * FROM checkins"
+INGEST_PHOTOS_SQL = "SELECT *, CAST(row_number() OVER () AS INTEGER) AS photo_id_numeric FROM photos"
+INGEST_ALL_SOURCES_SQL = """
+SELECT 'business' AS source, count(*) AS records FROM businesses
+UNION ALL SELECT 'user', count(*) FROM reviewers
+UNION ALL SELECT 'review', count(*) FROM reviews
+UNION ALL SELECT 'tip', count(*) FROM tips
+UNION ALL SELECT 'checkin', count(*) FROM checkins
+UNION ALL SELECT 'photo', count(*) FROM photos"""

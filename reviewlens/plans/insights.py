@@ -91,3 +91,90 @@ def best_catalog_row(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review dates typed leniently as a day and as a moment."""
     return Q.parse_review_dates(_reviews(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+_TOP_REVIEWER_SQL = """top_user AS (
+    SELECT user_id FROM reviews WHERE user_id IS NOT NULL
+    GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)"""
+
+_AREA_SQL = """CASE WHEN (max(latitude) - min(latitude)) * (max(longitude) - min(longitude)) = 0 THEN 0.1
+         ELSE (max(latitude) - min(latitude)) * (max(longitude) - min(longitude)) END"""
+
+GEO_SUMMARY_SQL = f"""
+SELECT state, count(latitude) AS count, min(latitude) AS min_lat, max(latitude) AS max_lat,
+       avg(latitude) AS avg_lat, min(longitude) AS min_lon, max(longitude) AS max_lon,
+       avg(longitude) AS avg_lon, {_AREA_SQL} AS area
+FROM businesses GROUP BY state
+"""
+
+GEO_MEDIAN_SQL = """
+SELECT state, quantile_disc(latitude, 0.5) AS median_lat, quantile_disc(longitude, 0.5) AS median_lon
+FROM businesses GROUP BY state
+"""
+
+STATE_MARKERS_SQL = f"""
+SELECT state, quantile_disc(latitude, 0.5) AS lat, quantile_disc(longitude, 0.5) AS lon,
+       {_AREA_SQL} AS size, CAST(count(latitude) AS VARCHAR) || ' businesses' AS label
+FROM businesses GROUP BY state
+"""
+
+REVIEWS_PER_USER_SQL = """
+SELECT user_id, count(*) AS count FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+TOP_REVIEWERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, user_id) AS INTEGER) AS position, user_id, count
+FROM (SELECT user_id, count(*) AS count FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id)
+ORDER BY count DESC, user_id LIMIT 10
+"""
+
+USER_PROFILE_SQL = f"""
+WITH {_TOP_REVIEWER_SQL},
+numbered AS (SELECT user_id, name, CAST(row_number() OVER () AS INTEGER) AS user_id_numeric FROM reviewers)
+SELECT user_id_numeric, user_id, name FROM numbered WHERE user_id IN (SELECT user_id FROM top_user)
+"""
+
+USER_REVIEWED_ITEMS_SQL = f"""
+WITH {_TOP_REVIEWER_SQL}
+SELECT business_id FROM reviews WHERE user_id IN (SELECT user_id FROM top_user)
+"""
+
+BUSINESSES_REVIEWED_BY_SQL = f"""
+WITH {_TOP_REVIEWER_SQL}
+SELECT business_id, name, state FROM businesses
+WHERE business_id IN (SELECT business_id FROM reviews WHERE user_id IN (SELECT user_id FROM top_user))
+"""
+
+USER_STATE_FOOTPRINT_SQL = f"""
+WITH {_TOP_REVIEWER_SQL}
+SELECT state, count(*) AS count FROM businesses
+WHERE business_id IN (SELECT business_id FROM reviews WHERE user_id IN (SELECT user_id FROM top_user))
+GROUP BY state
+"""
+
+USER_STATE_FOOTPRINT_ALL_SQL = """
+WITH pairs AS (SELECT DISTINCT user_id, business_id FROM reviews
+               WHERE user_id IS NOT NULL AND business_id IS NOT NULL)
+SELECT p.user_id, b.state, count(*) AS count
+FROM pairs p JOIN businesses b ON b.business_id = p.business_id
+GROUP BY p.user_id, b.state
+"""
+
+BEST_CATALOG_ROW_SQL = """
+SELECT * EXCLUDE (pos, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_id
+        ORDER BY stars DESC NULLS LAST, review_count DESC NULLS LAST, pos) AS rn
+    FROM (SELECT *, row_number() OVER () AS pos FROM businesses)
+    WHERE business_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+PARSE_DATES_SQL = """
+SELECT review_id, date AS date_text,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS moment
+FROM reviews
+"""

@@ -46,3 +46,27 @@ def ratings(spark: SparkSession, source_dir: str) -> DataFrame:
         numbered_businesses(spark, source_dir),
     )
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the numbered tables
+# and the ratings join: ids are 1-based positions in table order.
+NUMBERED_TABLES_SQL = """
+numbered_reviews AS (
+    SELECT *, CAST(row_number() OVER () AS INTEGER) AS review_id_numeric FROM reviews),
+numbered_reviewers AS (
+    SELECT *, CAST(row_number() OVER () AS INTEGER) AS user_id_numeric FROM reviewers),
+numbered_businesses AS (
+    SELECT *, CAST(row_number() OVER () AS INTEGER) AS business_id_numeric FROM businesses),
+ratings AS (
+    SELECT r.business_id, r.user_id, r.review_id_numeric, r.review_id, r.stars,
+           u.user_id_numeric, b.business_id_numeric
+    FROM numbered_reviews r
+    JOIN numbered_reviewers u ON r.user_id = u.user_id
+    JOIN numbered_businesses b ON r.business_id = b.business_id)
+"""
+
+# Reference SQL fragment: a review date typed as at ingest (whole-text match, real moment).
+TYPED_DATE_SQL = (
+    "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END"
+)

@@ -162,3 +162,36 @@ def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     saved = run.fitted.copy().setColdStartStrategy("drop").setPredictionCol("prediction_saved")
     loaded = run.loaded.copy().setColdStartStrategy("drop").setPredictionCol("prediction_loaded")
     return loaded.transform(saved.transform(test))
+
+
+# Reference SQL (DuckDB dialect). The split bucket: first 8 hex digits of md5('48:' || review_id).
+SPLIT_SQL = f"""{tables.NUMBERED_TABLES_SQL},
+split AS (
+    SELECT review_id_numeric, user_id_numeric, business_id_numeric, review_id, stars,
+           CAST(concat('0x', substr(md5(concat('48:', review_id)), 1, 8)) AS BIGINT) % 10 = 9 AS in_test
+    FROM ratings),
+usable AS (SELECT * FROM split WHERE stars IN (1, 2, 3, 4, 5))"""
+
+TRAIN_TEST_SPLIT_SQL = f"WITH {SPLIT_SQL} SELECT * FROM split"
+
+SPLIT_SUMMARY_SQL = f"""WITH {SPLIT_SQL}
+SELECT CASE WHEN in_test THEN 'test' ELSE 'train' END AS side, count(*) AS rows,
+       count(*) FILTER (WHERE stars IN (1, 2, 3, 4, 5)) AS usable,
+       count(DISTINCT user_id_numeric) FILTER (WHERE stars IN (1, 2, 3, 4, 5)) AS users,
+       count(DISTINCT business_id_numeric) FILTER (WHERE stars IN (1, 2, 3, 4, 5)) AS businesses
+FROM split GROUP BY 1"""
+
+COLD_START_TEST_ROWS_SQL = f"""WITH {SPLIT_SQL},
+train_users AS (SELECT DISTINCT user_id_numeric FROM usable WHERE NOT in_test),
+train_items AS (SELECT DISTINCT business_id_numeric FROM usable WHERE NOT in_test),
+flagged AS (
+    SELECT t.review_id_numeric, t.user_id_numeric, t.business_id_numeric,
+           t.user_id_numeric NOT IN (SELECT user_id_numeric FROM train_users) AS cold_user,
+           t.business_id_numeric NOT IN (SELECT business_id_numeric FROM train_items) AS cold_item
+    FROM usable t WHERE t.in_test)
+SELECT * FROM flagged WHERE cold_user OR cold_item"""
+
+NUMERIC_ID_MAPS_SQL = f"""WITH {tables.NUMBERED_TABLES_SQL}
+SELECT DISTINCT 'user' AS kind, user_id_numeric AS numeric_id, user_id AS natural_key FROM ratings
+UNION
+SELECT DISTINCT 'business', business_id_numeric, business_id FROM ratings"""
