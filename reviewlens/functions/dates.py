@@ -34,5 +34,5 @@ def parse_timestamp(
     df: DataFrame, column: str, fmt: str = TIMESTAMP_FORMAT, strict: bool = False
 ) -> DataFrame:
     """Replace a text column with a timestamp column in place."""
-    parsed = F.to_timestamp(column, F.lit(fmt)) if strict else lenient_timestamp(column, fmt)
+    parsed = F.to_timestamp(column, fmt) if strict else lenient_timestamp(column, fmt)
     return df.withColumn(column, parsed)
