@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.config import checkpoint_dir
 from reviewlens.operators.topk import top_items_by_dot
 from reviewlens.schemas import CATALOG_DETAIL_COLUMNS
 
@@ -177,7 +178,10 @@ def answer_requests_widened(
     pool: int = WIDENED_POOL,
 ) -> DataFrame:
     """``after`` answers; requests left empty retry over the user's best ``pool`` items."""
-    first = answer_requests_after(servable, user_factors, item_factors, catalogue)
+    # The first answers feed both the result and the search for empty requests; they are
+    # materialised once (they hold at most ``count`` rows per request).
+    checkpoint_dir(servable.sparkSession)
+    first = answer_requests_after(servable, user_factors, item_factors, catalogue).checkpoint(eager=True)
     empty = servable.join(first.select("request_id").distinct(), "request_id", "left_anti")
     pool_users = empty.select("user_id_numeric").distinct().withColumn("_pool", F.lit(pool))
     pooled = rank_items(pool_users, user_factors, item_factors, "_pool").withColumnRenamed("rank", "_pre_rank")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.config import checkpoint_dir
 from reviewlens.operators.numbering import number_in_input_order
 from reviewlens.operators.ratings import attach_numeric_ids
 from reviewlens.schemas import table_path
@@ -47,6 +48,17 @@ def ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def materialized_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ratings table written once to the session's checkpoint directory.
+
+    Jobs that read ratings several times (user resolution, factors, training) use this, as
+    the original pipeline hands a written ratings table from the dataset job to the training
+    and serving jobs: later reads scan the stored rows instead of repeating the joins.
+    """
+    checkpoint_dir(spark)
+    return ratings(spark, source_dir).checkpoint(eager=True)
+
+
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the numbered tables
 # and the ratings join: ids are 1-based positions in table order.

@@ -14,6 +14,7 @@ round trip) all see the same run instead of each tuning again.
 from __future__ import annotations
 
 import logging
+import math
 import threading
 from dataclasses import dataclass
 
@@ -46,10 +47,24 @@ _RUNS: dict[tuple[str, str], TrainingRun] = {}
 _LOCK = threading.Lock()
 
 
+# ALS rating blocks: about this many ratings per block, at most one block per core.
+RATINGS_PER_BLOCK = 200_000
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+def als_blocks(spark: SparkSession, ratings: DataFrame) -> int:
+    """User and item block count for ALS, sized to the usable ratings (one count action).
+
+    Too many blocks for a small table only adds shuffle overhead to every iteration; a large
+    table gets one block per core so each iteration uses the whole cluster.
+    """
+    rows = ratings.where(TR.is_usable()).count()
+    return max(1, min(default_parallelism(spark), math.ceil(rows / RATINGS_PER_BLOCK)))
+
+
 def train_recommender_job(
     spark: SparkSession,
     ratings: DataFrame,
@@ -61,15 +76,16 @@ def train_recommender_job(
 ) -> TrainingRun:
     """Run the whole training job over a ratings table; the model goes to ``output_path``."""
     grid = grid or TR.param_grid()
-    num_blocks = default_parallelism(spark)
     split = TR.train_test_split(ratings, seed).persist()
     train = TR.usable_side(split, test=False)
+    num_blocks = als_blocks(spark, train)
     unusable = split.where(~TR.is_usable()).count()
     log.info("training: %d rows with unusable stars set aside", unusable)
 
-    cv_model, metrics = TR.cross_validate(
-        train, grid, folds, seed, parallelism or min(4, len(grid)), num_blocks
-    )
+    if parallelism is None:
+        # Concurrent fits fill the cores that one fit's blocks leave idle.
+        parallelism = max(1, min(len(grid), default_parallelism(spark) // num_blocks, 8))
+    cv_model, metrics = TR.cross_validate(train, grid, folds, seed, parallelism, num_blocks)
     best = TR.best_params(metrics)
     fitted: ALSModel = cv_model.bestModel
 
@@ -105,7 +121,7 @@ def training_run(spark: SparkSession, source_dir: str) -> TrainingRun:
         run = _RUNS.get(key)
         if run is None:
             path = new_run_dir(spark, "model")
-            run = train_recommender_job(spark, tables.ratings(spark, source_dir), path)
+            run = train_recommender_job(spark, tables.materialized_ratings(spark, source_dir), path)
             _RUNS[key] = run
     return run
 
@@ -128,8 +144,8 @@ def cold_start_test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_als(spark: SparkSession, source_dir: str) -> DataFrame:
     """One seeded fit (rank 10, 10 iterations, penalty 0.1) on usable training rows;
     the factor tables as ``side, id, features``."""
-    split = train_test_split(spark, source_dir)
-    model = TR.fit_als(TR.usable_side(split, test=False), num_blocks=default_parallelism(spark))
+    train = TR.usable_side(train_test_split(spark, source_dir), test=False)
+    model = TR.fit_als(train, num_blocks=als_blocks(spark, train))
     return TR.factor_rows(model)
 
 
