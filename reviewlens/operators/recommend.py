@@ -124,17 +124,31 @@ def recommend_request_users(
     return limits.join(lists, "user_id_numeric").select("user_id_numeric", "max_count", "recommendations")
 
 
-def _state_match(request_state: Column, item_state: Column) -> Column:
+def state_matches(request_state: Column, item_state: Column) -> Column:
+    """True when the item is in the requested state (exact text); a null or empty request
+    state accepts every item."""
     wants_all = request_state.isNull() | (request_state == "")
     return wants_all | (item_state == request_state)
 
 
+def filter_by_state(rows: DataFrame, state: str | None, state_col: str = "state") -> DataFrame:
+    """Rows whose ``state_col`` equals ``state`` exactly; ``None`` or ``""`` keeps all."""
+    return rows.where(state_matches(F.lit(state).cast("string"), F.col(state_col)))
+
+
 def _catalogue(catalogue: DataFrame) -> DataFrame:
     return catalogue.select(
         "business_id_numeric", "business_id", *[F.col(c).alias(f"_cat_{c}") for c in CATALOG_DETAIL_COLUMNS]
     )
 
 
+def enrich_recommendations(ranked: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Ranked items with the catalogue details of their business (one join, not one lookup
+    per item); items missing from the catalogue drop out."""
+    details = catalogue.select("business_id_numeric", "business_id", *CATALOG_DETAIL_COLUMNS)
+    return ranked.join(details, "business_id_numeric")
+
+
 def _finish(rows: DataFrame, rank_order: Column, cut_to_count: bool = False) -> DataFrame:
     """Renumber surviving rows 1.. per request (optionally keeping the first ``count``)
     and give the answer columns."""
@@ -157,7 +171,7 @@ def answer_after_cut(servable: DataFrame, ranked: DataFrame, catalogue: DataFram
         F.col("_pre_rank") <= F.col("count")
     )
     kept = cut.join(_catalogue(catalogue), "business_id_numeric").where(
-        _state_match(F.col("state"), F.col("_cat_state"))
+        state_matches(F.col("state"), F.col("_cat_state"))
     )
     return _finish(kept, F.col("_pre_rank"))
 
@@ -188,7 +202,7 @@ def answer_requests_widened(
     kept = (
         empty.join(pooled, "user_id_numeric")
         .join(_catalogue(catalogue), "business_id_numeric")
-        .where(_state_match(F.col("state"), F.col("_cat_state")))
+        .where(state_matches(F.col("state"), F.col("_cat_state")))
     )
     return first.unionByName(_finish(kept, F.col("_pre_rank"), cut_to_count=True))
 
@@ -239,3 +253,32 @@ def recommendations_json(requests: DataFrame, answer: DataFrame) -> DataFrame:
     return requests.join(folded, "request_id", "left").select(
         "request_id", "user_id", F.coalesce(F.col("_json"), F.lit("[]")).alias("response")
     )
+
+
+STATE_MODES = ("after", "widened", "before")
+
+
+def answer_requests(
+    requests: DataFrame,
+    ratings: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    catalogue: DataFrame,
+    state_mode: str = "after",
+    pool: int = WIDENED_POOL,
+) -> DataFrame:
+    """Answer a table of requests (``request_id, user_id, count, state``).
+
+    ``state_mode``: ``after`` cuts to ``count`` then filters by state (the original service),
+    ``widened`` retries empty answers over ``pool`` candidates, ``before`` restricts
+    candidates to the state first. Unknown users, users without factors and counts below
+    one give no rows.
+    """
+    servable = servable_requests(requests, ratings)
+    if state_mode == "after":
+        return answer_requests_after(servable, user_factors, item_factors, catalogue)
+    if state_mode == "widened":
+        return answer_requests_widened(servable, user_factors, item_factors, catalogue, pool)
+    if state_mode == "before":
+        return answer_requests_state_first(servable, user_factors, item_factors, catalogue)
+    raise ValueError(f"state_mode must be one of {STATE_MODES}, not {state_mode!r}")

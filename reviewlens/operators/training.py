@@ -42,11 +42,23 @@ def is_usable(stars: str = RATING_COL):
     return F.coalesce(F.col(stars).isin(*VALID_STARS), F.lit(False))
 
 
-def train_test_split(ratings: DataFrame, seed: int = SEED, buckets: int = 10, test_bucket: int = 9) -> DataFrame:
-    """Ratings ids, key and stars with ``in_test``: ``md5('<seed>:' || review_id)`` bucket."""
+def train_test_split(
+    ratings: DataFrame, seed: int = SEED, buckets: int = 10, test_bucket: int = 9, method: str = "hash"
+) -> DataFrame:
+    """Ratings ids, key and stars with ``in_test``.
+
+    ``hash`` (default): ``md5('<seed>:' || review_id)`` bucket, repeatable whatever the
+    partitioning. ``random``: Spark's seeded ``rand``, about one row in ``buckets`` to test,
+    as ``randomSplit`` does; it depends on partitioning and splits rows sharing a review id.
+    """
+    if method == "hash":
+        in_test = seeded_bucket("review_id", seed, buckets) == test_bucket
+    elif method == "random":
+        in_test = F.rand(seed) < F.lit(1.0 / buckets)
+    else:
+        raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
     return ratings.select(
-        "review_id_numeric", USER_COL, ITEM_COL, "review_id", RATING_COL,
-        (seeded_bucket("review_id", seed, buckets) == test_bucket).alias("in_test"),
+        "review_id_numeric", USER_COL, ITEM_COL, "review_id", RATING_COL, in_test.alias("in_test")
     )
 
 

@@ -10,6 +10,7 @@ the number of records, observed while writing.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,9 +99,15 @@ def site_specs(source_dir: str, output_dir: str, input_format: str = "parquet")
     ]
 
 
-def ingest_all(spark: SparkSession, specs: list[IngestSpec]) -> DataFrame:
-    """Run every spec; one row per source with its record count."""
-    counts = [(s.source, ingest(spark, s)) for s in specs]
+def ingest_all(spark: SparkSession, specs: list[IngestSpec], concurrency: int | None = None) -> DataFrame:
+    """Run every spec; one row per source with its record count.
+
+    The ingests are independent Spark jobs, submitted from a small pool of driver threads
+    so small tables do not wait behind large ones and the cluster stays busy.
+    """
+    workers = concurrency or len(specs) or 1
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        counts = list(pool.map(lambda s: (s.source, ingest(spark, s)), specs))
     return spark.createDataFrame(counts, "source string, records bigint")
 
 

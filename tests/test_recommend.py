@@ -133,3 +133,16 @@ def test_lists_flatten_back_to_ranked_rows(spark):
     flat = REC.flatten_recommendations(lists).orderBy("rank").collect()
     assert [(r["rank"], r.business_id_numeric, r.score) for r in flat] == [(1, 1, 5.0), (2, 2, 4.0), (3, 3, 3.0)]
     assert lists.select(F.size("recommendations")).first()[0] == 3
+
+
+def test_dispatcher_and_state_filter(spark):
+    users, items, catalogue, ratings = _model(spark)
+    requests = spark.createDataFrame([c[:4] for c in CASES], REQUESTS)
+    for mode, column in (("after", 4), ("widened", 5), ("before", 6)):
+        got = _answers(REC.answer_requests(requests, ratings, users, items, catalogue, state_mode=mode))
+        assert all(got.get(c[0], []) == c[column] for c in CASES), mode
+    assert REC.filter_by_state(catalogue, "AZ").count() == 2
+    assert REC.filter_by_state(catalogue, "").count() == 5
+    assert REC.filter_by_state(catalogue, None).count() == 5
+    ranked = spark.createDataFrame([(1, 7), (2, 99)], "rank int, business_id_numeric int")
+    assert REC.enrich_recommendations(ranked, catalogue).count() == 0
