@@ -43,12 +43,16 @@ def with_json_input_position(df: DataFrame) -> DataFrame:
     )
 
 
-def json_record_counts(records: DataFrame, file_col: str) -> DataFrame:
-    """Per source file: records read (malformed included) and how many are malformed."""
-    if CORRUPT_RECORD in records.columns:
+def json_record_counts(ingested: DataFrame, file_col: str) -> DataFrame:
+    """Per source file: records ingested (malformed included) and how many are malformed.
+
+    Run it over the written ingest table (or another stored copy): Spark refuses a query on
+    raw JSON files that reads nothing but ``_corrupt_record``.
+    """
+    if CORRUPT_RECORD in ingested.columns:
         malformed = F.count(CORRUPT_RECORD)
     else:
         malformed = F.lit(0).cast("bigint")
-    return records.groupBy(F.col(file_col).alias("file")).agg(
+    return ingested.groupBy(F.col(file_col).alias("file")).agg(
         F.count(F.lit(1)).alias("records"), malformed.alias("malformed")
     )

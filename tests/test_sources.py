@@ -42,11 +42,12 @@ def test_record_counts_follow_line_rules(spark, scratch):
         "word",
         '{"a": "5"}',
     ]
-    os.makedirs(os.path.join(scratch, "file=x.json"))
-    with open(os.path.join(scratch, "file=x.json", "part.txt"), "w") as f:
+    os.makedirs(os.path.join(scratch, "in", "file=x.json"))
+    with open(os.path.join(scratch, "in", "file=x.json", "part.txt"), "w") as f:
         f.write("\n".join(lines) + "\n")
-    records = json_lines.read_json_lines(spark, scratch).cache()
-    row = json_lines.json_record_counts(records, "file").collect()[0]
+    stored = os.path.join(scratch, "stored")
+    json_lines.read_json_lines(spark, os.path.join(scratch, "in")).write.parquet(stored)
+    row = json_lines.json_record_counts(spark.read.parquet(stored), "file").collect()[0]
     # Well-formed objects: a=1, a=2, a=3, a="5"; malformed: truncated, scalar, bare word.
     assert (row.file, row.records, row.malformed) == ("x.json", 7, 3)
     valid = [json.loads(x) for x in lines if x.strip().startswith("{") and x.strip().endswith("}")]
