@@ -164,3 +164,56 @@ def parse_review_dates(reviews: DataFrame) -> DataFrame:
         lenient_date("date", DATE_FORMAT).alias("day"),
         lenient_timestamp("date").alias("moment"),
     )
+
+
+def checkin_visits_by_month(checkins: DataFrame) -> DataFrame:
+    """Visits per business per calendar month from the check-in visit lists.
+
+    Exact copies of a check-in row (re-crawls) count once. Each list is split on ', ' into
+    visit times; times that do not parse as ``yyyy-MM-dd HH:mm:ss`` are left out.
+    """
+    visits = (
+        checkins.where(F.col("business_id").isNotNull())
+        .distinct()
+        .select("business_id", F.explode(F.split("date", ", ")).alias("visit"))
+        .select("business_id", lenient_timestamp("visit").alias("moment"))
+        .where(F.col("moment").isNotNull())
+    )
+    return visits.groupBy(
+        "business_id", F.date_format("moment", "yyyy-MM").alias("month")
+    ).agg(F.count(F.lit(1)).alias("visits"))
+
+
+def tips_per_business(tips: DataFrame) -> DataFrame:
+    """Per business key: tip rows, distinct tipping users and total compliments."""
+    return (
+        tips.where(F.col("business_id").isNotNull())
+        .groupBy("business_id")
+        .agg(
+            F.count(F.lit(1)).alias("tips"),
+            F.count_distinct("user_id").alias("users"),
+            F.sum("compliment_count").alias("compliments"),
+        )
+    )
+
+
+def business_rating_drift(reviews: DataFrame, best_rows: DataFrame) -> DataFrame:
+    """Per reviewed business key: review rows, usable ratings and their mean, beside the
+    catalogue's own stars and review count (from its best catalogue row), and the gap
+    between the two ratings. Keys missing from the catalogue keep null catalogue figures."""
+    usable = F.coalesce(F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0), F.lit(False))
+    observed = (
+        reviews.where(F.col("business_id").isNotNull())
+        .groupBy("business_id")
+        .agg(
+            F.count(F.lit(1)).alias("review_rows"),
+            F.count(F.when(usable, 1)).alias("usable_ratings"),
+            F.avg(F.when(usable, F.col("stars"))).alias("mean_stars"),
+        )
+    )
+    catalogue = best_rows.select(
+        "business_id", F.col("stars").alias("catalog_stars"), F.col("review_count").alias("catalog_review_count")
+    )
+    return observed.join(catalogue, "business_id", "left").withColumn(
+        "stars_gap", F.col("mean_stars") - F.col("catalog_stars")
+    )

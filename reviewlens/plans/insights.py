@@ -93,6 +93,21 @@ def parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.parse_review_dates(_reviews(spark, source_dir))
 
 
+
+def checkin_visits_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check-in visits per business per month."""
+    return Q.checkin_visits_by_month(tables.source(spark, source_dir, "checkins"))
+
+
+def tips_per_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tips, tipping users and compliments per business key."""
+    return Q.tips_per_business(tables.source(spark, source_dir, "tips"))
+
+
+def business_rating_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed review ratings per business against the catalogue's own figures."""
+    return Q.business_rating_drift(_reviews(spark, source_dir), best_catalog_row(spark, source_dir))
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 _TOP_REVIEWER_SQL = """top_user AS (
     SELECT user_id FROM reviews WHERE user_id IS NOT NULL
@@ -178,3 +193,33 @@ SELECT review_id, date AS date_text,
             THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS moment
 FROM reviews
 """
+
+CHECKIN_VISITS_BY_MONTH_SQL = """
+SELECT business_id, strftime(moment, '%Y-%m') AS month, count(*) AS visits
+FROM (
+    SELECT business_id,
+           CASE WHEN regexp_full_match(visit, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(visit, '%Y-%m-%d %H:%M:%S') END AS moment
+    FROM (SELECT DISTINCT business_id, date FROM checkins WHERE business_id IS NOT NULL),
+         unnest(string_split(date, ', ')) AS v(visit))
+WHERE moment IS NOT NULL
+GROUP BY business_id, strftime(moment, '%Y-%m')
+"""
+
+TIPS_PER_BUSINESS_SQL = """
+SELECT business_id, count(*) AS tips, count(DISTINCT user_id) AS users, sum(compliment_count) AS compliments
+FROM tips WHERE business_id IS NOT NULL GROUP BY business_id
+"""
+
+BUSINESS_RATING_DRIFT_SQL = f"""
+WITH best AS ({BEST_CATALOG_ROW_SQL}),
+observed AS (
+    SELECT business_id, count(*) AS review_rows,
+           count(*) FILTER (WHERE stars IN (1, 2, 3, 4, 5)) AS usable_ratings,
+           avg(stars) FILTER (WHERE stars IN (1, 2, 3, 4, 5)) AS mean_stars
+    FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id)
+SELECT o.business_id, o.review_rows, o.usable_ratings, o.mean_stars,
+       b.stars AS catalog_stars, b.review_count AS catalog_review_count,
+       o.mean_stars - b.stars AS stars_gap
+FROM observed o LEFT JOIN best b ON b.business_id = o.business_id
+"""
