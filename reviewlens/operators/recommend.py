@@ -191,12 +191,20 @@ def answer_requests_widened(
     catalogue: DataFrame,
     pool: int = WIDENED_POOL,
 ) -> DataFrame:
-    """``after`` answers; requests left empty retry over the user's best ``pool`` items."""
+    """``after`` answers; requests left empty retry over the user's best ``pool`` items,
+    keep the requested state and take the first ``count``.
+
+    When the model has at most ``pool`` items the pool is every item, and the retry equals
+    ranking the state's items directly: it then runs the state-first path, which emits
+    ``count`` rows per request instead of ``pool``. Only larger catalogues rank a pool.
+    """
     # The first answers feed both the result and the search for empty requests; they are
     # materialised once (they hold at most ``count`` rows per request).
     checkpoint_dir(servable.sparkSession)
     first = answer_requests_after(servable, user_factors, item_factors, catalogue).checkpoint(eager=True)
     empty = servable.join(first.select("request_id").distinct(), "request_id", "left_anti")
+    if item_factors.count() <= pool:
+        return first.unionByName(answer_requests_state_first(empty, user_factors, item_factors, catalogue))
     pool_users = empty.select("user_id_numeric").distinct().withColumn("_pool", F.lit(pool))
     pooled = rank_items(pool_users, user_factors, item_factors, "_pool").withColumnRenamed("rank", "_pre_rank")
     kept = (

@@ -47,8 +47,10 @@ _RUNS: dict[tuple[str, str], TrainingRun] = {}
 _LOCK = threading.Lock()
 
 
-# ALS rating blocks: about this many ratings per block, at most one block per core.
+# ALS rating blocks: about this many ratings per block, at most one block per core and no
+# more than MAX_ALS_BLOCKS (block-to-block factor traffic grows with the block count).
 RATINGS_PER_BLOCK = 200_000
+MAX_ALS_BLOCKS = 1000
 
 
 def default_parallelism(spark: SparkSession) -> int:
@@ -62,7 +64,7 @@ def als_blocks(spark: SparkSession, ratings: DataFrame) -> int:
     table gets one block per core so each iteration uses the whole cluster.
     """
     rows = ratings.where(TR.is_usable()).count()
-    return max(1, min(default_parallelism(spark), math.ceil(rows / RATINGS_PER_BLOCK)))
+    return max(1, min(default_parallelism(spark), MAX_ALS_BLOCKS, math.ceil(rows / RATINGS_PER_BLOCK)))
 
 
 def train_recommender_job(

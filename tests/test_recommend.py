@@ -146,3 +146,14 @@ def test_dispatcher_and_state_filter(spark):
     assert REC.filter_by_state(catalogue, None).count() == 5
     ranked = spark.createDataFrame([(1, 7), (2, 99)], "rank int, business_id_numeric int")
     assert REC.enrich_recommendations(ranked, catalogue).count() == 0
+
+
+def test_widened_pool_smaller_than_catalogue(spark):
+    users, items, catalogue, ratings = _model(spark)
+    requests = spark.createDataFrame([(1, "u1", 1, "ON"), (2, "u1", 1, "AZ"), (3, "u1", 2, "AZ")], REQUESTS)
+    servable = REC.servable_requests(requests, ratings)
+    # A pool of 3 reaches items 1..3 only: ON (item 5) stays empty, AZ finds item 3.
+    got = _answers(REC.answer_requests_widened(servable, users, items, catalogue, pool=3))
+    assert got == {2: [3], 3: [3]}
+    wide = _answers(REC.answer_requests_widened(servable, users, items, catalogue, pool=50))
+    assert wide == {1: [5], 2: [3], 3: [3, 4]}
