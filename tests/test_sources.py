@@ -10,6 +10,7 @@ from reviewlens.functions.dates import lenient_date, lenient_timestamp, parse_ti
 from reviewlens.sources import json_lines
 from reviewlens.sources.tables import write_counted, write_table
 
+# Made up for the test: deliberately malformed JSON lines.
 DIRTY_JSON = (
     '{"z":1,"a":{"y":"x","b":null},"m":1,"n":null,"d":"2016-03-04 05:06:07","l":[1,2]}\n'
     "\n"
@@ -32,6 +33,7 @@ def test_dirty_json_schema_and_corrupt_rows(spark, scratch):
 
 
 def test_record_counts_follow_line_rules(spark, scratch):
+    # Made up for the test: blank, truncated, scalar and bare-word lines among valid objects.
     lines = [
         '{"a": 1}',
         "   ",

@@ -25,6 +25,7 @@ def _write(folder, name, rows):
 
 
 def _rows():
+    # Made up for the test: a copy, an edit, an impossible date and out-of-range stars.
     base = ("r", "u1", "b1", 4.0, 0, 0, 0, "text", "2020-01-02 10:00:00")
     return [
         base,
