@@ -32,7 +32,6 @@ ANSWER_COLUMNS = (
     "request_id", "user_id", "rank", "business_id_numeric", "business_id", "score",
     *CATALOG_DETAIL_COLUMNS,
 )
-_ALL_STATES = "a"
 
 
 def resolve_user_index(requests: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -224,27 +223,27 @@ def answer_requests_state_first(
     that state only (or all items for a null or empty state).
     """
     wants_all = F.col("state").isNull() | (F.col("state") == "")
-    group = F.when(wants_all, F.lit(_ALL_STATES)).otherwise(F.concat(F.lit("s:"), F.col("state")))
-    keyed = servable.withColumn("_group", group)
-    limits = keyed.groupBy("user_id_numeric", "_group").agg(F.max("count").alias("_limit"))
+    keyed = servable.withColumn("_group", F.when(wants_all, F.lit(None)).otherwise(F.col("state"))).withColumn(
+        "_all_states", wants_all
+    )
+    limits = keyed.groupBy("user_id_numeric", "_group", "_all_states").agg(F.max("count").alias("_limit"))
     queries = limits.join(
         user_factors.select(F.col("id").alias("user_id_numeric"), "features"), "user_id_numeric"
     )
     cat = _catalogue(catalogue)
     candidates = item_factors.select(F.col("id").alias("business_id_numeric"), "features").join(
-        cat.select("business_id_numeric", "_cat_state"), "business_id_numeric"
-    )
-    in_state = candidates.select(
-        "business_id_numeric", "features", F.concat(F.lit("s:"), F.col("_cat_state")).alias("_group")
+        cat.select("business_id_numeric", F.col("_cat_state").alias("_group")), "business_id_numeric"
     )
-    everywhere = candidates.select("business_id_numeric", "features", F.lit(_ALL_STATES).alias("_group"))
     ranked = top_items_by_dot(
-        queries, in_state.unionByName(everywhere),
-        query_keys=["user_id_numeric", "_group"], query_vec="features", limit_col="_limit",
-        item_key="business_id_numeric", item_vec="features", group_col="_group",
+        queries, candidates,
+        query_keys=["user_id_numeric", "_group", "_all_states"], query_vec="features", limit_col="_limit",
+        item_key="business_id_numeric", item_vec="features", group_col="_group", all_col="_all_states",
     ).withColumnRenamed("rank", "_pre_rank")
     rows = (
-        keyed.join(ranked, ["user_id_numeric", "_group"])
+        keyed.join(ranked, [keyed["user_id_numeric"] == ranked["user_id_numeric"],
+                            keyed["_all_states"] == ranked["_all_states"],
+                            keyed["_group"].eqNullSafe(ranked["_group"])])
+        .drop(ranked["user_id_numeric"]).drop(ranked["_group"]).drop(ranked["_all_states"])
         .where(F.col("_pre_rank") <= F.col("count"))
         .join(cat, "business_id_numeric")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import recommend as REC
@@ -93,7 +94,8 @@ def test_user_with_several_ids_uses_the_lowest(spark):
     assert REC.resolve_user_index(requests, ratings).collect()[0].user_id_numeric == 1
 
 
-def test_blocked_top_k_matches_brute_force(spark):
+@pytest.mark.parametrize("budget", [0, 1 << 20], ids=["blocked", "broadcast"])
+def test_top_k_matches_brute_force(spark, budget):
     rng = np.random.default_rng(7)
     # Scores drawn from a few values so ties are common; ties go to the lower item id.
     q = rng.integers(-2, 3, size=(60, 3)).astype(np.float32)
@@ -105,7 +107,7 @@ def test_blocked_top_k_matches_brute_force(spark):
     items = spark.createDataFrame([(int(j), v[j].tolist()) for j in range(150)], "iid int, vec array<float>")
     got = top_items_by_dot(
         queries, items, query_keys=["qid"], query_vec="vec", limit_col="k", item_key="iid",
-        item_vec="vec", items_per_block=16, queries_per_block=7,
+        item_vec="vec", items_per_block=16, queries_per_block=7, broadcast_bytes=budget,
     ).collect()
     by_query = {}
     for r in sorted(got, key=lambda r: (r.qid, r["rank"])):
@@ -117,14 +119,20 @@ def test_blocked_top_k_matches_brute_force(spark):
         assert [s for _, s in by_query.get(i, [])] == [float(scores[j]) for j in order]
 
 
-def test_grouped_top_k_sees_only_its_group(spark):
-    queries = spark.createDataFrame([(1, 2, [1.0], "x"), (2, 5, [1.0], None)], "qid long, k long, vec array<float>, g string")
-    items = spark.createDataFrame([(1, [3.0], "x"), (2, [2.0], "y"), (3, [1.0], "x")], "iid int, vec array<float>, g string")
+@pytest.mark.parametrize("budget", [0, 1 << 20], ids=["blocked", "broadcast"])
+def test_grouped_top_k_sees_only_its_group(spark, budget):
+    queries = spark.createDataFrame(
+        [(1, 2, [1.0], "x", False), (2, 5, [1.0], None, False), (3, 2, [1.0], None, True)],
+        "qid long, k long, vec array<float>, g string, every boolean",
+    )
+    items = spark.createDataFrame(
+        [(1, [3.0], "x"), (2, [2.0], "y"), (3, [1.0], "x"), (4, [9.0], None)], "iid int, vec array<float>, g string"
+    )
     got = top_items_by_dot(
         queries, items, query_keys=["qid"], query_vec="vec", limit_col="k", item_key="iid", item_vec="vec",
-        group_col="g",
+        group_col="g", all_col="every", broadcast_bytes=budget, items_per_block=1, queries_per_block=1,
     ).orderBy("qid", "rank").collect()
-    assert [(r.qid, r.iid) for r in got] == [(1, 1), (1, 3)]
+    assert [(r.qid, r.iid) for r in got] == [(1, 1), (1, 3), (3, 4), (3, 1)]
 
 
 def test_lists_flatten_back_to_ranked_rows(spark):
