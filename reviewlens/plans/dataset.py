@@ -126,11 +126,15 @@ def quarantine_reviews_job(checked: DataFrame, clean_path: str, quarantine_path:
 
 def quarantine_bad_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mark each review row valid or quarantined with the first failed rule; the split is
-    written to a clean and a quarantine table."""
+    written to a clean and a quarantine table, and the verdicts are read back from them."""
     checked = validated_reviews(spark, source_dir)
     out = new_run_dir(spark, "review_validation")
     quarantine_reviews_job(checked, f"{out}/clean", f"{out}/quarantine")
-    return checked.select("review_id_numeric", "review_id", "valid", "reason")
+    clean = spark.read.parquet(f"{out}/clean").select(
+        "review_id_numeric", "review_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
+    )
+    rejected = spark.read.parquet(f"{out}/quarantine").select("review_id_numeric", "review_id", "valid", "reason")
+    return clean.unionByName(rejected)
 
 
 def assign_numeric_id_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
