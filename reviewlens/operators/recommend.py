@@ -34,16 +34,22 @@ ANSWER_COLUMNS = (
 )
 
 
-def resolve_user_index(requests: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Requests whose user key occurs in ratings, with the lowest numeric id of that key."""
-    index = ratings.groupBy("user_id").agg(F.min("user_id_numeric").alias("user_id_numeric"))
-    return requests.join(index, "user_id").select("request_id", "user_id", "user_id_numeric")
+def user_index(ratings: DataFrame) -> DataFrame:
+    """One row per user key of ratings with the lowest numeric id it carries (a key repeated
+    on several reviewer rows has several ids; requests use the lowest)."""
+    return ratings.groupBy("user_id").agg(F.min("user_id_numeric").alias("user_id_numeric"))
 
 
-def invalid_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+def resolve_user_index(requests: DataFrame, ratings_or_index: DataFrame) -> DataFrame:
+    """Requests whose user key occurs in ratings, with the lowest numeric id of that key.
+    Accepts the ratings table or its ``user_index`` (indexing an index changes nothing)."""
+    return requests.join(user_index(ratings_or_index), "user_id").select("request_id", "user_id", "user_id_numeric")
+
+
+def invalid_requests(requests: DataFrame, ratings_or_index: DataFrame) -> DataFrame:
     """Requests that cannot be served: 'bad_count' (null, zero or negative), else
     'unknown_user' (no ratings row with the key)."""
-    known = ratings.select("user_id").distinct().withColumn("_known", F.lit(True))
+    known = ratings_or_index.select("user_id").distinct().withColumn("_known", F.lit(True))
     reason = (
         F.when(F.col("count").isNull() | (F.col("count") <= 0), "bad_count")
         .when(F.col("_known").isNull(), "unknown_user")
@@ -56,9 +62,9 @@ def invalid_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def servable_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+def servable_requests(requests: DataFrame, ratings_or_index: DataFrame) -> DataFrame:
     """Requests with a known user and positive count, with ``user_id_numeric``."""
-    resolved = resolve_user_index(requests, ratings)
+    resolved = resolve_user_index(requests, ratings_or_index)
     return (
         requests.where(F.col("count") > 0)
         .join(resolved.select("request_id", "user_id_numeric"), "request_id")
