@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reviewlens.config import new_run_dir
 from reviewlens.functions.dates import DATE_FORMAT, TIMESTAMP_FORMAT, parse_date, parse_timestamp
@@ -39,7 +40,7 @@ class IngestSpec:
     timestamp_column: str | None = None
     timestamp_format: str = TIMESTAMP_FORMAT
     num_output_partitions: int | None = None
-    schema: str | None = None
+    schema: StructType | str | None = None
 
     @property
     def id_column(self) -> str | None:
