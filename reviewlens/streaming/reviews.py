@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlens.config import checkpoint_dir
 from reviewlens.functions.dates import lenient_timestamp
 from reviewlens.operators.ratings import key_presence, review_rejection
 from reviewlens.schemas import REVIEW_COLUMNS, REVIEWS_SCHEMA
@@ -96,10 +97,14 @@ def start_daily_business_counts(
 def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct review record on once (all columns compared, nulls equal).
 
-    The seen records live in the checkpoint's state store; the file sink's own commit log
-    makes the output exactly-once.
+    The seen records live in the checkpoint's state store, keyed by the short columns plus
+    the text's length and SHA-256 digest rather than the text itself (texts run to tens of
+    KB), so state stays small per record. The file sink's own commit log makes the output
+    exactly-once.
     """
-    distinct = stream.dropDuplicates(list(REVIEW_COLUMNS))
+    keyed = stream.withColumn("_text_len", F.length("text")).withColumn("_text_sha", F.sha2("text", 256))
+    key = [c for c in REVIEW_COLUMNS if c != "text"] + ["_text_len", "_text_sha"]
+    distinct = keyed.dropDuplicates(key).drop("_text_len", "_text_sha")
     writer = distinct.writeStream.outputMode("append").format("parquet").option(
         "checkpointLocation", checkpoint
     ).option("path", sink)
@@ -119,9 +124,15 @@ def start_validated_ingest(
 ) -> StreamingQuery:
     """Validate each review row against the reviewer and business tables: valid rows go to
     ``clean_sink`` with ``date`` typed as a timestamp, the rest to ``quarantine_sink`` with
-    the first failed rule as ``reason``."""
-    known_users = key_presence(users, "user_id", "_user_known")
-    known_businesses = key_presence(businesses, "business_id", "_business_known")
+    the first failed rule as ``reason``.
+
+    The known keys are taken once when the job starts (checkpointed), not re-aggregated from
+    the lookup tables in every micro-batch; a restart picks up newly added reviewers and
+    businesses.
+    """
+    checkpoint_dir(stream.sparkSession)
+    known_users = key_presence(users, "user_id", "_user_known").checkpoint(eager=True)
+    known_businesses = key_presence(businesses, "business_id", "_business_known").checkpoint(eager=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = (
