@@ -8,8 +8,8 @@ rows with its key). Each distinct user is scored once, at the largest count any
 requests asks for, by the blocked top-k operator; each request then takes its own cut.
 Three state modes:
 
-* after    - cut to the top ``count`` first, then keep items in the requested state, as the
-             original service does, so fewer than ``count`` rows may remain;
+* after    - cut to the top ``count`` first, then keep items in the requested state (the
+             service's behaviour), so fewer than ``count`` rows may remain;
 * widened  - like ``after``, but a request left empty is retried over the user's best
              ``pool`` items, filtered and then cut;
 * before   - restrict candidates to the state first, so the list fills up to ``count``.
@@ -282,7 +282,7 @@ def answer_requests(
 ) -> DataFrame:
     """Answer a table of requests (``request_id, user_id, count, state``).
 
-    ``state_mode``: ``after`` cuts to ``count`` then filters by state (the original service),
+    ``state_mode``: ``after`` cuts to ``count`` then filters by state (the service's behaviour),
     ``widened`` retries empty answers over ``pool`` candidates, ``before`` restricts
     candidates to the state first. Unknown users, users without factors and counts below
     one give no rows.

@@ -51,9 +51,9 @@ def ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def materialized_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ratings table written once to the session's checkpoint directory.
 
-    Jobs that read ratings several times (user resolution, factors, training) use this, as
-    the original pipeline hands a written ratings table from the dataset job to the training
-    and serving jobs: later reads scan the stored rows instead of repeating the joins.
+    Jobs that read ratings several times (user resolution, factors, training) use this, just
+    as the dataset job hands its written ratings table to training and serving: later reads
+    scan the stored rows instead of repeating the joins.
     """
     checkpoint_dir(spark)
     return ratings(spark, source_dir).checkpoint(eager=True)

@@ -1,6 +1,6 @@
 """Training job: split, tune by cross-validation, refit, save, reload and test.
 
-``train_recommender_job`` follows the original training script: split ratings about 90/10
+``train_recommender_job`` runs the whole training pipeline: split ratings about 90/10
 by a seeded hash of ``review_id``; set aside rows with unusable stars; search the
 12-candidate grid by 3-fold cross-validation; refit the winner on all usable training rows;
 save it with its id maps and parameters; reload it and report held-out RMSE with the counts
