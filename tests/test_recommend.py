@@ -165,3 +165,14 @@ def test_widened_pool_smaller_than_catalogue(spark):
     assert got == {2: [3], 3: [3]}
     wide = _answers(REC.answer_requests_widened(servable, users, items, catalogue, pool=50))
     assert wide == {1: [5], 2: [3], 3: [3, 4]}
+
+
+@pytest.mark.parametrize("budget", [0, 1 << 20], ids=["blocked", "broadcast"])
+def test_top_k_without_items_is_empty(spark, budget):
+    queries = spark.createDataFrame([(1, 3, [1.0])], "qid long, k long, vec array<float>")
+    items = spark.createDataFrame([], "iid int, vec array<float>")
+    got = top_items_by_dot(
+        queries, items, query_keys=["qid"], query_vec="vec", limit_col="k", item_key="iid",
+        item_vec="vec", broadcast_bytes=budget,
+    )
+    assert got.count() == 0
