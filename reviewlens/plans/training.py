@@ -85,8 +85,13 @@ def train_recommender_job(
     log.info("training: %d rows with unusable stars set aside", unusable)
 
     if parallelism is None:
-        # Concurrent fits fill the cores that one fit's blocks leave idle.
-        parallelism = max(1, min(len(grid), default_parallelism(spark) // num_blocks, 8))
+        # A one-block fit uses one core per stage: fit every candidate of a fold at once.
+        # Larger data: only as many concurrent fits as leave each fit a core per block, since
+        # every fit caches its own rating blocks.
+        if num_blocks == 1:
+            parallelism = len(grid)
+        else:
+            parallelism = max(1, min(len(grid), default_parallelism(spark) // num_blocks))
     cv_model, metrics = TR.cross_validate(train, grid, folds, seed, parallelism, num_blocks)
     best = TR.best_params(metrics)
     fitted: ALSModel = cv_model.bestModel
