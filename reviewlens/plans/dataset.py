@@ -13,13 +13,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from reviewlens.config import new_run_dir
+from reviewlens.functions.dates import lenient_timestamp
 from reviewlens.operators import ratings as R
 from reviewlens.operators.numbering import number_by_key, number_by_order
+from reviewlens.operators.upsert import merge_latest, read_merged
 from reviewlens.plans import tables
 from reviewlens.plans.tables import NUMBERED_TABLES_SQL, TYPED_DATE_SQL
-from reviewlens.functions.dates import lenient_timestamp
 from reviewlens.schemas import REVIEW_COLUMNS
 from reviewlens.sources.tables import preview_rows, write_table
 
@@ -150,8 +152,6 @@ def assign_numeric_id_ordered(spark: SparkSession, source_dir: str) -> DataFrame
 def upsert_reviews_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews merged by ``review_id`` into a fresh table, keeping each review's latest
     version (date typed as at ingest)."""
-    from reviewlens.operators.upsert import merge_latest, read_merged
-
     reviews = tables.numbered(spark, source_dir, "reviews", "_input_position").withColumn(
         "date", lenient_timestamp("date")
     )
@@ -179,12 +179,13 @@ def append_review_batch(
     rows with identical ones and adds nothing.
     """
     try:
-        stored = spark.read.parquet(reviews_table).where(F.col("batch") != batch_id)
-        start = stored.agg(F.coalesce(F.max("review_id_numeric"), F.lit(0))).first()[0]
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-            raise
+        stored = spark.read.parquet(reviews_table)
+    except AnalysisException:
+        # No batch has been stored yet.
         start = 0
+    else:
+        others = stored.where(F.col("batch") != batch_id)
+        start = others.agg(F.coalesce(F.max("review_id_numeric"), F.lit(0))).first()[0]
     numbered = number_by_order(batch, order_cols, "review_id_numeric", start=int(start))
     numbered = numbered.drop(*[c for c in order_cols if isinstance(c, str)])
 
