@@ -94,8 +94,13 @@ def test_user_with_several_ids_uses_the_lowest(spark):
     assert REC.resolve_user_index(requests, ratings).collect()[0].user_id_numeric == 1
 
 
-@pytest.mark.parametrize("budget", [0, 1 << 20], ids=["blocked", "broadcast"])
-def test_top_k_matches_brute_force(spark, budget):
+@pytest.mark.parametrize("budget, cells", [(0, None), (1 << 20, None), (1 << 20, 500)],
+                         ids=["blocked", "broadcast", "broadcast-spread"])
+def test_top_k_matches_brute_force(spark, monkeypatch, budget, cells):
+    if cells is not None:
+        from reviewlens.operators import topk
+
+        monkeypatch.setattr(topk, "CELLS_PER_TASK", cells)
     rng = np.random.default_rng(7)
     # Scores drawn from a few values so ties are common; ties go to the lower item id.
     q = rng.integers(-2, 3, size=(60, 3)).astype(np.float32)
