@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reviewlens.config import checkpoint_dir
-from reviewlens.sources.tables import write_table
+from reviewlens.sources.tables import write_counted
 
 SEQ = "_seq"
 
@@ -55,8 +55,7 @@ def merge_latest(
     base = current.agg(F.coalesce(F.max(SEQ), F.lit(0))).first()[0]
     sequenced = incoming.withColumn(SEQ, (F.lit(base) + F.col("_pos")).cast("bigint")).drop("_pos")
     merged = latest_versions(current.unionByName(sequenced), key, date_col).checkpoint(eager=True)
-    write_table(merged, target)
-    return merged.count()
+    return write_counted(merged, target)
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
