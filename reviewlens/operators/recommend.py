@@ -5,7 +5,8 @@ Factor tables are ``id int, features array<float>`` (the layout of a fitted ALS
 
 A request's user is resolved through the ratings table (the lowest numeric id of ratings
 rows with its key). Each distinct user is scored once, at the largest count any of its
-requests asks for, by the blocked top-k operator; each request then takes its own cut.
+requests asks for, by the top-k operator (``operators.topk``); each request then takes its
+own cut.
 Three state modes:
 
 * after    - cut to the top ``count`` first, then keep items in the requested state (the
@@ -162,8 +163,7 @@ def _finish(rows: DataFrame, rank_order: Column, cut_to_count: bool = False) ->
     if cut_to_count:
         ranked = ranked.where(F.col("rank") <= F.col("count"))
     return ranked.select(
-        "request_id", "user_id", "rank", "business_id_numeric", "business_id", "score",
-        *[F.col(f"_cat_{c}").alias(c) for c in CATALOG_DETAIL_COLUMNS],
+        *[F.col(f"_cat_{c}").alias(c) if c in CATALOG_DETAIL_COLUMNS else F.col(c) for c in ANSWER_COLUMNS]
     )
 
 
