@@ -217,3 +217,17 @@ def business_rating_drift(reviews: DataFrame, best_rows: DataFrame) -> DataFrame
     return observed.join(catalogue, "business_id", "left").withColumn(
         "stars_gap", F.col("mean_stars") - F.col("catalog_stars")
     )
+
+
+def photo_label_mix(photos: DataFrame) -> DataFrame:
+    """Per business key and photo label: photos, and how many carry a non-empty caption.
+
+    Exact copies of a photo row count once (photo ids repeat only on copies).
+    """
+    captioned = F.col("caption").isNotNull() & (F.trim(F.col("caption")) != "")
+    return (
+        photos.where(F.col("business_id").isNotNull())
+        .distinct()
+        .groupBy("business_id", "label")
+        .agg(F.count(F.lit(1)).alias("photos"), F.count(F.when(captioned, 1)).alias("captioned"))
+    )

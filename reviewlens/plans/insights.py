@@ -108,6 +108,11 @@ def business_rating_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observed review ratings per business against the catalogue's own figures."""
     return Q.business_rating_drift(_reviews(spark, source_dir), best_catalog_row(spark, source_dir))
 
+
+def photo_label_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Photos and captioned photos per business and label."""
+    return Q.photo_label_mix(tables.source(spark, source_dir, "photos"))
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 _TOP_REVIEWER_SQL = """top_user AS (
     SELECT user_id FROM reviews WHERE user_id IS NOT NULL
@@ -223,3 +228,10 @@ SELECT o.business_id, o.review_rows, o.usable_ratings, o.mean_stars,
        o.mean_stars - b.stars AS stars_gap
 FROM observed o LEFT JOIN best b ON b.business_id = o.business_id
 """
+
+PHOTO_LABEL_MIX_SQL = """
+SELECT business_id, label, count(*) AS photos,
+       count(*) FILTER (WHERE caption IS NOT NULL AND trim(caption) <> '') AS captioned
+FROM (SELECT DISTINCT * FROM photos WHERE business_id IS NOT NULL)
+GROUP BY business_id, label
+"""
