@@ -181,3 +181,28 @@ def test_top_k_without_items_is_empty(spark, budget):
         item_vec="vec", broadcast_bytes=budget,
     )
     assert got.count() == 0
+
+
+def test_strategies_agree_on_many_blocks_and_groups(spark):
+    rng = np.random.default_rng(11)
+    n_queries, n_items, rank = 400, 900, 4
+    states = ["AZ", "NV", "ON", None]
+    queries = spark.createDataFrame(
+        [(i, int(rng.integers(1, 40)), rng.normal(size=rank).astype(np.float32).tolist(),
+          states[i % 4], i % 5 == 0) for i in range(n_queries)],
+        "qid long, k long, vec array<float>, g string, every boolean",
+    )
+    items = spark.createDataFrame(
+        [(j, rng.normal(size=rank).astype(np.float32).tolist(), states[j % 4]) for j in range(n_items)],
+        "iid int, vec array<float>, g string",
+    )
+
+    def run(budget):
+        df = top_items_by_dot(
+            queries, items, query_keys=["qid"], query_vec="vec", limit_col="k", item_key="iid",
+            item_vec="vec", group_col="g", all_col="every", broadcast_bytes=budget,
+            items_per_block=64, queries_per_block=50,
+        )
+        return sorted((r.qid, r["rank"], r.iid) for r in df.collect())
+
+    assert run(0) == run(1 << 24)
