@@ -13,5 +13,3 @@ Subpackages:
 * ``plans``     - whole jobs over a folder of source tables.
 * ``streaming`` - Structured Streaming versions of the ingest and running counts.
 """
-
-__all__ = ["config"]
