@@ -45,3 +45,23 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; each call returns a new path."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def cluster_settings() -> dict[str, str]:
+    """Session settings the jobs are designed for, to pass to ``SparkSession.builder.config``.
+
+    * Adaptive execution re-plans joins at runtime and splits skewed partitions (one
+      business or reviewer can hold a large share of all reviews).
+    * The RocksDB state store keeps streaming counting and deduplication state off the JVM
+      heap, since that state grows with the number of keys.
+    * Smaller Arrow batches bound the memory of the Python scoring tasks.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+        "spark.sql.session.timeZone": "UTC",
+    }
