@@ -105,3 +105,24 @@ def test_upsert_batches_equal_one_merge_and_rerun_is_stable(spark, scratch):
     assert texts == {"r": "edited", "s": "t", "t": "dated later", "q": "same date second"}
     merge_latest(spark, _typed(spark, rows[4:], 1).coalesce(1), batched, "review_id", "date", "pos")
     assert sorted(tuple(r) for r in read_merged(spark, batched).collect()) == b
+
+
+def test_running_counts_with_rocksdb_state(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        incoming, sink, ckpt = f"{scratch}/in", f"{scratch}/sink", f"{scratch}/ckpt"
+        os.makedirs(incoming)
+        rows = _rows()
+        _write(incoming, "part1.parquet", rows[:3])
+        S.start_reviews_per_user(S.review_stream(spark, incoming), sink, ckpt).awaitTermination()
+        _write(incoming, "part2.parquet", rows[3:])
+        S.start_reviews_per_user(S.review_stream(spark, incoming), sink, ckpt).awaitTermination()
+        got = {r.user_id: r["count"] for r in S.read_running_counts(spark, sink, ["user_id"], "user_id string").collect()}
+        assert got == {"u1": 3, "u2": 1}
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
