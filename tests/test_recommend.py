@@ -206,3 +206,14 @@ def test_strategies_agree_on_many_blocks_and_groups(spark):
         return sorted((r.qid, r["rank"], r.iid) for r in df.collect())
 
     assert run(0) == run(1 << 24)
+
+
+def test_blocked_top_k_keeps_large_integer_keys_exact(spark):
+    big = 2**60 + 7
+    queries = spark.createDataFrame([(big, 2, [1.0])], "qid long, k long, vec array<float>")
+    items = spark.createDataFrame([(1, [2.0]), (2, [1.0]), (3, [3.0])], "iid int, vec array<float>")
+    got = top_items_by_dot(
+        queries, items, query_keys=["qid"], query_vec="vec", limit_col="k", item_key="iid", item_vec="vec",
+        broadcast_bytes=0, items_per_block=2,
+    ).orderBy("rank").collect()
+    assert [(r.qid, r.iid) for r in got] == [(big, 3), (big, 1)]
