@@ -4,13 +4,16 @@ Keys compare exactly (case, spaces and Unicode all count). Inner joins drop revi
 null or unknown keys; a key repeated on k reviewer or catalogue rows multiplies its reviews
 k times, by design: each catalogue row has its own numeric id.
 
-Hot keys: one business may hold a large share of all reviews. The joins are plain
+Hot keys: one business may hold a large share of all reviews. By default the joins are plain
 equi-joins so adaptive execution can split skewed partitions (``spark.sql.adaptive.
-skewJoin.enabled``); the key-presence lookups are pre-aggregated to distinct keys first.
+skewJoin.enabled``); ``hot_key_share`` splits hot keys explicitly instead. The key-presence
+lookups are pre-aggregated to distinct keys first.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +23,56 @@ from reviewlens.schemas import BUSINESS_COLUMNS, RATINGS_COLUMNS
 VALID_STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 
-def attach_numeric_ids(reviews: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Ratings: numbered reviews inner-joined to numbered reviewers and businesses."""
+# Explicit hot-key splitting: the dimension rows of hot keys are broadcast only up to this many.
+MAX_HOT_DIMENSION_ROWS = 1_000_000
+
+
+def hot_keys(big: DataFrame, key: str, share: float) -> list:
+    """Non-null keys holding at least ``share`` of ``big``'s rows; at most ``1 / share`` of
+    them, so the list is small by construction."""
+    total = big.count()
+    threshold = max(1, math.ceil(share * total))
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [row[0] for row in counts.where(F.col("_n") >= threshold).select(key).collect()]
+
+
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, share: float) -> DataFrame:
+    """Inner equi-join on ``key`` where rows of hot keys (see ``hot_keys``) meet a broadcast
+    of the small side's rows for those keys, so a key holding a large share of ``big`` is
+    never shuffled to one task; all other rows take the ordinary shuffle join. Falls back to
+    the plain join when there are no hot keys or their small-side rows exceed
+    ``MAX_HOT_DIMENSION_ROWS``."""
+    keys = hot_keys(big, key, share)
+    if not keys:
+        return big.join(small, key)
+    is_hot = F.col(key).isin(keys)
+    hot_small = small.where(is_hot)
+    if hot_small.count() > MAX_HOT_DIMENSION_ROWS:
+        return big.join(small, key)
+    hot = big.where(is_hot).join(F.broadcast(hot_small), key)
+    cold = big.where(~is_hot).join(small.where(~is_hot), key)
+    return hot.unionByName(cold)
+
+
+def attach_numeric_ids(
+    reviews: DataFrame, users: DataFrame, businesses: DataFrame, hot_key_share: float | None = None
+) -> DataFrame:
+    """Ratings: numbered reviews inner-joined to numbered reviewers and businesses.
+
+    With ``hot_key_share`` set (e.g. 0.01), user and business keys holding at least that
+    share of the reviews are joined through ``join_splitting_hot_keys``; otherwise skewed keys
+    are left to adaptive execution's skew-join splitting.
+    """
     review_part = reviews.select("review_id_numeric", "review_id", "user_id", "business_id", "stars")
     user_part = users.select("user_id", "user_id_numeric")
     business_part = businesses.select("business_id", "business_id_numeric")
-    return (
-        review_part.join(user_part, "user_id")
-        .join(business_part, "business_id")
-        .select(*RATINGS_COLUMNS)
-    )
+    if hot_key_share is None:
+        with_users = review_part.join(user_part, "user_id")
+        joined = with_users.join(business_part, "business_id")
+    else:
+        with_users = join_splitting_hot_keys(review_part, user_part, "user_id", hot_key_share)
+        joined = join_splitting_hot_keys(with_users, business_part, "business_id", hot_key_share)
+    return joined.select(*RATINGS_COLUMNS)
 
 
 def key_presence(table: DataFrame, key: str, flag: str) -> DataFrame:

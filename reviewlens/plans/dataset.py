@@ -43,9 +43,12 @@ def build_ratings_job(
     businesses: DataFrame,
     output_path: str,
     num_output_partitions: int | None = None,
+    hot_key_share: float | None = None,
 ) -> DataFrame:
-    """Join, write, preview; returns the written table."""
-    write_ratings(R.attach_numeric_ids(reviews, users, businesses), output_path, num_output_partitions)
+    """Join, write, preview; returns the written table. ``hot_key_share`` splits keys holding
+    at least that share of the reviews out of the shuffle (see ``attach_numeric_ids``)."""
+    ratings = R.attach_numeric_ids(reviews, users, businesses, hot_key_share)
+    write_ratings(ratings, output_path, num_output_partitions)
     written = spark.read.parquet(output_path)
     for row in preview_rows(written, PREVIEW_ORDER).collect():
         log.info("ratings preview: %s", row.asDict())

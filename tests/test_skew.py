@@ -1,8 +1,9 @@
-"""A hot key in the ratings join is split across tasks by adaptive execution."""
+"""Hot keys in the ratings join: split by adaptive execution, or explicitly on request."""
 
 from __future__ import annotations
 
-from reviewlens.operators.ratings import attach_numeric_ids
+from reviewlens.operators.ratings import attach_numeric_ids, hot_keys, join_splitting_hot_keys
+from reviewlens.plans import tables
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,3 +46,19 @@ def test_hot_business_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_explicit_hot_key_split_matches_plain_join(spark, sf001):
+    reviews = tables.numbered_reviews(spark, sf001)
+    users = tables.numbered_reviewers(spark, sf001)
+    businesses = tables.numbered_businesses(spark, sf001)
+    plain = attach_numeric_ids(reviews, users, businesses)
+    split = attach_numeric_ids(reviews, users, businesses, hot_key_share=0.02)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    # The busiest business holds about a tenth of the reviews, so it is split off.
+    assert hot_keys(reviews, "business_id", 0.05)
+    hot = join_splitting_hot_keys(
+        reviews.select("business_id", "review_id"), businesses.select("business_id", "business_id_numeric"),
+        "business_id", 0.05,
+    )
+    assert "BroadcastHashJoin" in hot._jdf.queryExecution().executedPlan().toString()
