@@ -22,18 +22,21 @@ def _run(query) -> None:
 
 
 def stream_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running review rows per star value (null stars included), read back from the sink."""
     out = new_run_dir(spark, "stream_rating_histogram")
     _run(S.start_rating_histogram(_reviews(spark, source_dir), f"{out}/sink", f"{out}/checkpoint"))
     return S.read_running_counts(spark, f"{out}/sink", ["stars"], "stars double")
 
 
 def stream_reviews_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running review rows per non-null reviewer key."""
     out = new_run_dir(spark, "stream_reviews_per_user")
     _run(S.start_reviews_per_user(_reviews(spark, source_dir), f"{out}/sink", f"{out}/checkpoint"))
     return S.read_running_counts(spark, f"{out}/sink", ["user_id"], "user_id string")
 
 
 def stream_daily_business_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews per business per day named by the review, late rows included."""
     out = new_run_dir(spark, "stream_daily_business_counts")
     _run(S.start_daily_business_counts(_reviews(spark, source_dir), f"{out}/sink", f"{out}/checkpoint"))
     counts = S.read_running_counts(spark, f"{out}/sink", ["business_id", "day"], "business_id string, day date")
@@ -41,12 +44,15 @@ def stream_daily_business_counts(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_dedupe_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct review record passed on once."""
     out = new_run_dir(spark, "stream_dedupe_reviews")
     _run(S.start_dedupe(_reviews(spark, source_dir), f"{out}/sink", f"{out}/checkpoint"))
     return spark.read.schema(REVIEWS_SCHEMA).parquet(f"{out}/sink")
 
 
 def stream_ingest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid review rows (date typed) from the validated streaming ingest; failed rows go to
+    the quarantine sink beside it."""
     out = new_run_dir(spark, "stream_ingest_reviews")
     _run(
         S.start_validated_ingest(
