@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.dates import DATE_FORMAT, lenient_date, lenient_timestamp
 from reviewlens.functions.geo import bounding_box_area, marker_label
+from reviewlens.operators.ratings import join_splitting_hot_keys
 from reviewlens.schemas import BUSINESS_COLUMNS
 
 # Relative accuracy of the approximate median: rank error at most n / 10000.
@@ -121,19 +122,28 @@ def user_state_footprint(businesses: DataFrame, reviews: DataFrame, user_key: Da
     )
 
 
-def user_state_footprint_all(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+def user_state_footprint_all(
+    businesses: DataFrame, reviews: DataFrame, hot_key_share: float | None = None
+) -> DataFrame:
     """``user_state_footprint`` for every user at once.
 
     Distinct (user, business) pairs first, so a user's repeat reviews collapse before the
-    catalogue join; then one aggregate per (user, state).
+    catalogue join; then one aggregate per (user, state). ``hot_key_share`` splits businesses
+    holding at least that share of the pairs out of the shuffle join (see
+    ``ratings.join_splitting_hot_keys``).
     """
     pairs = (
         reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
         .select("user_id", "business_id")
         .distinct()
     )
+    catalogue = businesses.select("business_id", "state")
+    if hot_key_share is None:
+        joined = pairs.join(catalogue, "business_id")
+    else:
+        joined = join_splitting_hot_keys(pairs, catalogue, "business_id", hot_key_share)
     return (
-        pairs.join(businesses.select("business_id", "state"), "business_id")
+        joined
         .groupBy("user_id", "state")
         .agg(F.count(F.lit(1)).alias("count"))
     )

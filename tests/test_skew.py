@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from reviewlens.operators.insights import user_state_footprint_all
 from reviewlens.operators.ratings import attach_numeric_ids, hot_keys, join_splitting_hot_keys
 from reviewlens.plans import tables
 
@@ -62,3 +65,11 @@ def test_explicit_hot_key_split_matches_plain_join(spark, sf001):
         "business_id", 0.05,
     )
     assert "BroadcastHashJoin" in hot._jdf.queryExecution().executedPlan().toString()
+
+
+def test_footprint_with_hot_key_split_matches_plain(spark, sf001):
+    reviews = tables.source(spark, sf001, "reviews")
+    businesses = tables.source(spark, sf001, "businesses")
+    plain = user_state_footprint_all(businesses, reviews)
+    split = user_state_footprint_all(businesses, reviews, hot_key_share=0.005)
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
