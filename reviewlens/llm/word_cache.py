@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 _UNEVEN = re.compile(r" (?:\s|$)").search
 _SPLIT = re.compile(r" (?=\S)").split
 
-CACHE_BYTES = 150_000_000
+CACHE_BYTES = 300_000_000
 _ENTRY_BYTES = 200
 
 
@@ -43,14 +43,17 @@ class WordCache:
         if self._room < 0:
             self._known, self._room = {}, self._limit
         known = self._known
-        head = self._encode([first])
         try:
-            return self._combine([*head, *map(known.__getitem__, words)])
+            rest = [*map(known.__getitem__, words)]
         except KeyError:
             missing = [w for w in dict.fromkeys(words) if w not in known]
-            known.update(zip(missing, self._encode([" " + w for w in missing]), strict=True))
+            head, *found = self._encode([first, *(" " + w for w in missing)])
+            known.update(zip(missing, found, strict=True))
             self._room -= sum(map(len, missing)) * 2 + len(missing) * _ENTRY_BYTES
-            return self._combine([*head, *map(known.__getitem__, words)])
+            rest = map(known.__getitem__, words)
+        else:
+            head, = self._encode([first])
+        return self._combine([head, *rest])
 
 
 def encode_joined(tokenizer: Tokenizer, words: Sequence[str]) -> list[np.ndarray]:
