@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.llm.word_cache import WordCache, texts_or_empty, worker_cache
+from reviewlens.llm.word_cache import CACHE_BYTES, WordCache, texts_or_empty, worker_cache
 
 # The split pattern that the published rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,7 +88,7 @@ def text_encoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable[
         ids = iter(processor.encode([m for part in parts for m in part], num_threads=1))
         return [np.array([i for _ in part for i in next(ids)], np.int32).tobytes() for part in parts]
 
-    words = WordCache(encode, b"".join)
+    words = WordCache(encode, b"".join, CACHE_BYTES // 2)
     return lambda text: np.frombuffer(words(text), np.int32)
 
 

@@ -20,7 +20,7 @@ from reviewlens.llm import (
     token_counts,
     toxicity,
 )
-from reviewlens.llm.storage import read_table
+from reviewlens.llm.storage import limit_batches, read_table
 
 END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 512
@@ -97,6 +97,7 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id, n_tokens`` and digests of a document's ids and of the bytes they decode to."""
+    limit_batches(docs.sparkSession)
     tokens = piece_bpe.read_ranks(ranks_path)
     encoded = docs.select("doc_id", piece_bpe.bpe_encode(F.col("text"), tokens).alias("ids"))
     return encoded.select(

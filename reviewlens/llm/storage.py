@@ -7,7 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.config import new_run_dir
 
 
+ARROW_ROWS, ARROW_BYTES = "1000", str(32 << 20)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand Python workers fewer rows at a time, as texts can be long. A session's own limits stay."""
+    for key, value in (("maxRecordsPerBatch", ARROW_ROWS), ("maxBytesPerBatch", ARROW_BYTES)):
+        if spark.conf.get(f"spark.sql.execution.arrow.{key}", None) is None:
+            spark.conf.set(f"spark.sql.execution.arrow.{key}", value)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A table of texts from a folder, to be read in limited batches."""
+    limit_batches(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 

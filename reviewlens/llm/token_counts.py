@@ -44,7 +44,9 @@ def frequent_word_lengths(
 
     The sample decides only how fast words are found, not what they count.
     """
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).orderBy(F.xxhash64("id")).limit(sample_docs)
+    texts = docs.select(F.xxhash64(id_col).alias("id"), F.col(text_col).alias("text"))
+    drawn = texts.select("id").distinct().orderBy("id").limit(sample_docs)
+    sample = texts.join(F.broadcast(drawn), "id")
     counted = (
         sample.select(F.explode(F.split("text", r" (?=\S)")).alias("word"))
         .where(F.length("word").between(1, 64))
