@@ -10,7 +10,8 @@
   checkpoint once so the sampled range boundaries cannot change between evaluations, then
   add each partition's offset (a running sum over a one-row-per-partition table).
 
-Ids are ``int`` as the ALS model requires; a table too large for 32-bit ids raises.
+Ids are ``int`` as the ALS model requires; a table too large for 32-bit ids raises. Positions that
+only sort rows are ``bigint``.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from reviewlens.config import checkpoint_dir
 from reviewlens.sources.tables import INPUT_FILE, INPUT_ROW
 
 INT_MAX = 2**31 - 1
-# A one-row-per-file offsets table is broadcast only up to this many files (about 40 MB).
-MAX_BROADCAST_FILES = 200_000
 _PART = "_part"
 _MONO = "_mono"
 
@@ -43,18 +42,24 @@ def _running_offsets(sizes: DataFrame, order_col: str, size_col: str, offset_col
     )
 
 
-def number_in_input_order(df: DataFrame, id_col: str, start: int = 0, keep_position: bool = False) -> DataFrame:
+def number_in_input_order(
+    df: DataFrame, id_col: str, start: int = 0, keep_position: bool = False, long_ids: bool = False
+) -> DataFrame:
     """Add ``id_col`` = ``start`` + 1-based position in input order (files by name, rows in file).
 
-    ``df`` must be a whole, unfiltered scan from ``read_with_input_position``.
+    ``df`` must be a whole, unfiltered scan from ``read_with_input_position``. The offsets hold
+    two numbers per file, whose path is known by its hash, so they are broadcast for any number
+    of files and the table itself is never shuffled. ``long_ids`` lifts the 32-bit limit, for
+    positions that no model needs to hold.
     """
     sizes = df.groupBy(INPUT_FILE).agg(F.count(F.lit(1)).alias("_file_rows"))
     offsets = _running_offsets(sizes, INPUT_FILE, "_file_rows", "_file_offset")
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
+    offsets = offsets.select(F.xxhash64(INPUT_FILE).alias("_file"), "_file_offset")
     position = F.lit(start) + F.col("_file_offset") + F.col(INPUT_ROW) + F.lit(1)
-    numbered = df.join(offsets, INPUT_FILE).withColumn(id_col, _checked_int(position, id_col))
-    dropped = ["_file_offset"] + ([] if keep_position else [INPUT_FILE, INPUT_ROW])
+    value = position.cast("bigint") if long_ids else _checked_int(position, id_col)
+    located = df.withColumn("_file", F.xxhash64(INPUT_FILE))
+    numbered = located.join(F.broadcast(offsets), "_file").withColumn(id_col, value)
+    dropped = ["_file", "_file_offset"] + ([] if keep_position else [INPUT_FILE, INPUT_ROW])
     return numbered.drop(*dropped)
 
 

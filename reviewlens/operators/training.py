@@ -205,8 +205,8 @@ def predict_with_model(model: ALSModel, pairs: DataFrame, keep_cold: bool = Fals
     """``ALSModel.transform``. Cold-start pairs are dropped, or kept with a null
     prediction when ``keep_cold`` is set."""
     if not keep_cold:
-        return model.setColdStartStrategy("drop").transform(pairs)
-    scored = model.setColdStartStrategy("nan").transform(pairs)
+        return model.copy().setColdStartStrategy("drop").transform(pairs)
+    scored = model.copy().setColdStartStrategy("nan").transform(pairs)
     return scored.withColumn(
         "prediction", F.when(~F.isnan("prediction"), F.col("prediction"))
     )

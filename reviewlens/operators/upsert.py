@@ -15,10 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reviewlens.config import checkpoint_dir
-from reviewlens.sources.tables import write_counted
+from reviewlens.sources.tables import read_if_stored, write_counted
 
 SEQ = "_seq"
 
@@ -35,24 +34,39 @@ def latest_versions(rows: DataFrame, key: str, date_col: str, seq_col: str = SEQ
     return best.select("_best.*")
 
 
-def _existing(spark: SparkSession, target: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(target)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _sequence_base(spark: SparkSession, target: str, batch_id: str | None, rows: int) -> int:
+    """Where the sequence of a batch starts: after every earlier batch, or where it started when
+    the same batch was merged before. The starts are stored beside the table."""
+    path = f"{target.rstrip('/')}_batches"
+    batches = read_if_stored(spark, path, "batch string, base bigint, rows bigint")
+    if batches is None:
+        base = 0
+    else:
+        known = batches.where(F.col("batch") == batch_id).agg(F.min("base")).first()[0]
+        if known is not None:
+            return known
+        base = batches.agg(F.max(F.col("base") + F.col("rows"))).first()[0] or 0
+    spark.createDataFrame([(batch_id, base, rows)], "batch string, base bigint, rows bigint").coalesce(1).write.mode(
+        "append"
+    ).parquet(path)
+    return base
 
 
 def merge_latest(
-    spark: SparkSession, batch: DataFrame, target: str, key: str, date_col: str, position_col: str
+    spark: SparkSession, batch: DataFrame, target: str, key: str, date_col: str, position_col: str,
+    batch_id: str | None = None,
 ) -> int:
     """Merge ``batch`` (with its input position) into ``target`` keyed by ``key``; returns
-    the number of rows in the merged table. Rerunning the same batch leaves the table's
-    rows unchanged."""
+    the number of rows in the merged table. With a ``batch_id``, rerunning any earlier batch
+    leaves the table's rows unchanged, also where versions tie in date."""
     checkpoint_dir(spark)
     incoming = batch.withColumnRenamed(position_col, "_pos")
     schema = incoming.drop("_pos").withColumn(SEQ, F.lit(0).cast("bigint")).schema
-    current = _existing(spark, target, schema)
-    base = current.agg(F.coalesce(F.max(SEQ), F.lit(0))).first()[0]
+    current = read_if_stored(spark, target, schema)
+    if current is None:
+        current = spark.createDataFrame([], schema)
+    last = incoming.agg(F.max("_pos")).first()[0] or 0
+    base = _sequence_base(spark, target, batch_id, last)
     sequenced = incoming.withColumn(SEQ, (F.lit(base) + F.col("_pos")).cast("bigint")).drop("_pos")
     merged = latest_versions(current.unionByName(sequenced), key, date_col).checkpoint(eager=True)
     return write_counted(merged, target)

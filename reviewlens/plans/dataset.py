@@ -13,7 +13,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reviewlens.config import new_run_dir
 from reviewlens.functions.dates import lenient_timestamp
@@ -23,7 +22,7 @@ from reviewlens.operators.upsert import merge_latest, read_merged
 from reviewlens.plans import tables
 from reviewlens.plans.tables import NUMBERED_TABLES_SQL, TYPED_DATE_SQL
 from reviewlens.schemas import REVIEW_COLUMNS
-from reviewlens.sources.tables import preview_rows, write_table
+from reviewlens.sources.tables import preview_rows, read_if_stored, write_table
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +144,7 @@ def quarantine_bad_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_numeric_id_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue numbered by key order (nulls last, equal keys in input order), so ids
     survive a reordered input."""
-    scan = tables.numbered(spark, source_dir, "businesses", "_input_position")
+    scan = tables.numbered(spark, source_dir, "businesses", "_input_position", long_ids=True)
     return number_by_key(scan, "business_id", "business_id_numeric", ["_input_position"]).drop(
         "_input_position"
     )
@@ -155,7 +154,7 @@ def assign_numeric_id_ordered(spark: SparkSession, source_dir: str) -> DataFrame
 def upsert_reviews_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews merged by ``review_id`` into a fresh table, keeping each review's latest
     version (date typed as at ingest)."""
-    reviews = tables.numbered(spark, source_dir, "reviews", "_input_position").withColumn(
+    reviews = tables.numbered(spark, source_dir, "reviews", "_input_position", long_ids=True).withColumn(
         "date", lenient_timestamp("date")
     )
     target = new_run_dir(spark, "reviews_latest") + "/reviews"
@@ -176,21 +175,26 @@ def append_review_batch(
     """Add one batch of newly arrived reviews to the numbered reviews table and the ratings
     table, without renumbering earlier rows.
 
-    Review ids continue after the largest id stored by other batches (orphan reviews
-    included, so ids match a full re-ingest). Both tables are partitioned by ``batch`` and
+    Review ids continue after the largest stored id (orphan reviews included, so ids match a full
+    re-ingest); a batch that is already stored keeps its own ids, and raises if its rows changed. Both tables are partitioned by ``batch`` and
     written with dynamic partition overwrite, so a rerun of the same batch replaces its own
     rows with identical ones and adds nothing.
     """
-    try:
-        stored = spark.read.parquet(reviews_table)
-    except AnalysisException:
-        # No batch has been stored yet.
-        start = 0
+    stored = read_if_stored(spark, reviews_table)
+    own = stored.where(F.col("batch") == batch_id).drop("batch") if stored is not None else None
+    first = own.agg(F.min("review_id_numeric")).first()[0] if own is not None else None
+    if first is not None:
+        start = first - 1
+    elif stored is not None:
+        start = stored.agg(F.coalesce(F.max("review_id_numeric"), F.lit(0))).first()[0]
     else:
-        others = stored.where(F.col("batch") != batch_id)
-        start = others.agg(F.coalesce(F.max("review_id_numeric"), F.lit(0))).first()[0]
+        start = 0
     numbered = number_by_order(batch, order_cols, "review_id_numeric", start=int(start))
     numbered = numbered.drop(*[c for c in order_cols if isinstance(c, str)])
+    if first is not None:
+        again = numbered.select(own.columns)
+        if not again.exceptAll(own).isEmpty() or not own.exceptAll(again).isEmpty():
+            raise ValueError(f"batch {batch_id} is stored with other rows; give changed rows a new batch id")
 
     def write_partition(df: DataFrame, path: str) -> None:
         (

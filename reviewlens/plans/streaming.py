@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.config import new_run_dir
 from reviewlens.plans import tables
-from reviewlens.schemas import REVIEWS_SCHEMA
+from reviewlens.schemas import REVIEWS_SCHEMA, table_path
 from reviewlens.streaming import reviews as S
 
 CLEAN_SCHEMA = REVIEWS_SCHEMA.replace("date string", "date timestamp")
 
 
+FILES_PER_BATCH = 100
+
+
 def _reviews(spark: SparkSession, source_dir: str):
-    return S.review_stream(spark, source_dir, "reviews.parquet")
+    """The reviews table as a stream, whether it is one file or a folder of part files."""
+    path = table_path(source_dir, "reviews")
+    is_file = spark.read.schema(REVIEWS_SCHEMA).parquet(path).inputFiles()[0].endswith("/reviews.parquet")
+    folder, files = (source_dir, "reviews.parquet") if is_file else (path, "*.parquet")
+    return S.review_stream(spark, folder, files, FILES_PER_BATCH)
 
 
 def _run(query) -> None:

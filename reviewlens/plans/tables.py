@@ -8,6 +8,7 @@ lazy forms, so Catalyst prunes the columns they do not read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.config import checkpoint_dir
 from reviewlens.operators.numbering import number_in_input_order
@@ -21,10 +22,23 @@ def source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(source_dir, table))
 
 
-def numbered(spark: SparkSession, source_dir: str, table: str, id_col: str) -> DataFrame:
+def numbered(spark: SparkSession, source_dir: str, table: str, id_col: str, long_ids: bool = False) -> DataFrame:
     """``table`` with ``id_col``, each row's 1-based input position."""
     scan = read_with_input_position(spark, table_path(source_dir, table))
-    return number_in_input_order(scan, id_col)
+    return number_in_input_order(scan, id_col, long_ids=long_ids)
+
+
+def source_version(spark: SparkSession, source_dir: str) -> tuple:
+    """Changes whenever a file behind the ratings is added, removed or rewritten.
+
+    Only the file listing is read.
+    """
+    version = []
+    for table in ("reviews", "reviewers", "businesses"):
+        files = spark.read.format("binaryFile").load(table_path(source_dir, table))
+        seen = F.bit_xor(F.xxhash64("path", "modificationTime", "length"))
+        version.append(tuple(files.agg(F.count(F.lit(1)), seen).first()))
+    return tuple(version)
 
 
 def numbered_businesses(spark: SparkSession, source_dir: str) -> DataFrame:

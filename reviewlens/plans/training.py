@@ -43,14 +43,12 @@ class TrainingRun:
     split: DataFrame
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+_RUNS: dict[tuple, TrainingRun] = {}
 _LOCK = threading.Lock()
 
 
-# ALS rating blocks: about this many ratings per block, at most one block per core and no
-# more than MAX_ALS_BLOCKS (block-to-block factor traffic grows with the block count).
+# ALS rating blocks hold about this many ratings each, whatever the cluster.
 RATINGS_PER_BLOCK = 200_000
-MAX_ALS_BLOCKS = 1000
 
 
 def default_parallelism(spark: SparkSession) -> int:
@@ -60,11 +58,11 @@ def default_parallelism(spark: SparkSession) -> int:
 def als_blocks(spark: SparkSession, ratings: DataFrame) -> int:
     """User and item block count for ALS, sized to the usable ratings (one count action).
 
-    Too many blocks for a small table only adds shuffle overhead to every iteration; a large
-    table gets one block per core so each iteration uses the whole cluster.
+    The count depends on the data alone: the factors depend on it, so the same ratings and seed
+    give the same model on every cluster, and blocks stay of one size as the data grow.
     """
     rows = ratings.where(TR.is_usable()).count()
-    return max(1, min(default_parallelism(spark), MAX_ALS_BLOCKS, math.ceil(rows / RATINGS_PER_BLOCK)))
+    return max(1, math.ceil(rows / RATINGS_PER_BLOCK))
 
 
 def train_recommender_job(
@@ -122,8 +120,9 @@ def train_recommender_job(
 
 
 def training_run(spark: SparkSession, source_dir: str) -> TrainingRun:
-    """The training run for a source folder in this application, trained on first use."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    """The training run for a source folder in this application, trained on first use and again
+    after the folder's tables have changed."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), tables.source_version(spark, source_dir))
     with _LOCK:
         run = _RUNS.get(key)
         if run is None:
@@ -161,6 +160,22 @@ def cross_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     return training_run(spark, source_dir).metrics
 
 
+def param_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The candidates that the training run searched, stored beside its model.
+
+    Raises unless every candidate has exactly one metric.
+    """
+    run = training_run(spark, source_dir)
+    path = f"{new_run_dir(spark, 'param_grid')}/grid"
+    TR.grid_frame(spark, TR.param_grid()).coalesce(1).write.parquet(path)
+    grid = spark.read.parquet(path)
+    measured = run.metrics.where("avg_rmse is not null").groupBy(*grid.columns).count()
+    unmatched = grid.join(measured, grid.columns, "full").where("count is null or count != 1")
+    if not unmatched.isEmpty():
+        raise ValueError("the grid and the metrics of the training run don't match")
+    return grid
+
+
 def best_params(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winning candidate of the same run's cross-validation."""
     return training_run(spark, source_dir).best

@@ -23,6 +23,7 @@ def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = (
         spark.read.option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+        .option("allowSingleQuotes", "false")
     )
     if schema is not None:
         reader = reader.schema(schema)

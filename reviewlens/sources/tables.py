@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 INPUT_FILE = "_input_file"
 INPUT_ROW = "_input_row"
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     return reader.load(path)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; other failures are raised."""
+    try:
+        return read_table(spark, path, "parquet", schema)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_with_input_position(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Scan a Parquet table adding its input position: file path and row index within file.
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from reviewlens.plans import streaming
 from reviewlens.operators.upsert import merge_latest, read_merged
 from reviewlens.schemas import REVIEW_COLUMNS
 from reviewlens.streaming import reviews as S
@@ -107,6 +108,30 @@ def test_upsert_batches_equal_one_merge_and_rerun_is_stable(spark, scratch):
     assert sorted(tuple(r) for r in read_merged(spark, batched).collect()) == b
 
 
+def test_rerunning_an_earlier_batch_changes_nothing(spark, scratch):
+    target = f"{scratch}/reviews"
+    version = lambda text: [("r", "u", "b", 1.0, 0, 0, 0, text, "2018-01-01 00:00:00")]
+    seen = []
+    for batch_id, text in (("1", "first"), ("2", "second"), ("1", "first")):
+        batch = _typed(spark, version(text), 1).coalesce(1)
+        merge_latest(spark, batch, target, "review_id", "date", "pos", batch_id)
+        seen.append([r.text for r in read_merged(spark, target).collect()])
+    assert seen == [["first"], ["second"], ["second"]]
+
+
+def test_streams_read_one_file_and_a_folder_of_files_alike(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streaming, "FILES_PER_BATCH", 1)
+    rows = _rows()
+    os.makedirs(f"{scratch}/one")
+    _write(f"{scratch}/one", "reviews.parquet", rows)
+    os.makedirs(f"{scratch}/many/reviews.parquet")
+    for i, row in enumerate(rows):
+        _write(f"{scratch}/many/reviews.parquet", f"part-{i}.parquet", [row])
+    for job in (streaming.stream_rating_histogram, streaming.stream_reviews_per_user, streaming.stream_dedupe_reviews):
+        one, many = (sorted(map(str, job(spark, f"{scratch}/{d}").collect())) for d in ("one", "many"))
+        assert one == many != []
+
+
 def test_running_counts_with_rocksdb_state(spark, scratch):
     key = "spark.sql.streaming.stateStore.providerClass"
     previous = spark.conf.get(key, None)
