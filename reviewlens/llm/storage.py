@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.config import new_run_dir
+from reviewlens.config import checkpoint_dir, new_run_dir
 
 
 ARROW_ROWS, ARROW_BYTES = "1000", str(32 << 20)
@@ -31,3 +31,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    For narrow results that many small steps follow: cheaper to write than a table, and still
+    dealt by the same keys.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
