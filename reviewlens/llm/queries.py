@@ -92,16 +92,18 @@ def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode and decode all documents with byte-level BPE and digest both."""
-    return encode_and_decode(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    docs = read_table(spark, source_dir, "documents")
+    return encode_and_decode(docs, tokenizer_file("byte_bpe_50k.tiktoken")).drop("ids")
 
 
 def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, n_tokens`` and digests of a document's ids and of the bytes they decode to."""
+    """``doc_id, ids, n_tokens`` and digests of a document's ids and of the bytes they decode to."""
     limit_batches(docs.sparkSession)
     tokens = piece_bpe.read_ranks(ranks_path)
     encoded = docs.select("doc_id", piece_bpe.bpe_encode(F.col("text"), tokens).alias("ids"))
     return encoded.select(
         "doc_id",
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(piece_bpe.bpe_decode(F.col("ids"), tokens), 256).alias("decoded_sha256"),
