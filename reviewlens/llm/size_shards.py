@@ -1,8 +1,9 @@
 """Range-partition records into shards of nearly equal bytes.
 
 Records are ordered by a key: the digest of their text, then their id. Equal texts so stand side
-by side and share a shard, while a text copied more often than one shard can hold still divides,
-as the id makes keys distinct. Shard boundaries are chosen in two steps:
+by side and mostly share a shard. A boundary can fall between copies of one text, as the id makes
+keys distinct; so a text copied more often than one shard can hold divides too. Shard boundaries
+are chosen in two steps:
 
 1. A sample of keys, drawn with chances in proportion to record size, gives quantile splitters;
    the exact bytes between each two of them are then summed.
