@@ -19,12 +19,14 @@ from reviewlens.llm import (
     size_shards,
     token_counts,
     toxicity,
+    whitening,
 )
-from reviewlens.llm.storage import limit_batches, read_table
+from reviewlens.llm.storage import limit_batches, read_table, stored
 
 END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 512
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
+WHITE_COMPONENTS = 8
 
 
 def tokenizer_file(name: str) -> str:
@@ -128,6 +130,27 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whiten all embeddings: one row per vector and component, with measures of the fit."""
+    usable = whitening.usable_vectors(read_table(spark, source_dir, "embeddings"))
+    fit = whitening.fit_whitening(usable, WHITE_COMPONENTS)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fit is None:
+        return spark.createDataFrame([], schema)
+    rows = stored(whitening.whiten(usable, fit), "whitened")
+    error = whitening.identity_error(rows, len(fit.explained))
+    return rows.select("id", "deviation", F.posexplode("whitened").alias("place", "white")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        # Null beyond 64 bits, which takes tens of millions of vectors.
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("white").alias("whitened"),
+        F.element_at(F.array(*[F.lit(float(e)) for e in fit.explained]), F.col("place") + 1).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
 def _scored(docs: DataFrame, score, positive_from: float) -> DataFrame:
     held_out = labelled.held_out(F.col("doc_id"))
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).select(
