@@ -16,6 +16,7 @@ from reviewlens.llm import (
     packed_tokens,
     phrase_index,
     piece_bpe,
+    shingle_join,
     size_shards,
     token_counts,
     toxicity,
@@ -151,6 +152,11 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents that share at least 85% of their four-word shingles."""
+    return shingle_join.similar_groups(read_table(spark, source_dir, "documents")).withColumnRenamed("group_id", "component_id")
+
+
 def _scored(docs: DataFrame, score, positive_from: float) -> DataFrame:
     held_out = labelled.held_out(F.col("doc_id"))
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).select(

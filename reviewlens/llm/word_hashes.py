@@ -1,6 +1,7 @@
 """64-bit hashes of all words of a batch of texts, computed with numpy over their bytes.
 
-A word is a longest run of ASCII letters, digits and non-ASCII characters; A-Z count as a-z.
+A word is a longest run of ASCII letters, digits and non-ASCII characters, or of anything but white
+space; A-Z count as a-z.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_FACTORS = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 BATCH_BYTES = 2_000_000
 
@@ -27,13 +29,13 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def hash_words(texts: Sequence[str | None]) -> Words:
-    """Words of whole texts; a null text has none."""
+def hash_words(texts: Sequence[str | None], in_word: np.ndarray = _IN_WORD) -> Words:
+    """Words of whole texts; a null text has none. ``in_word`` tells which bytes belong to words."""
     encoded = [b"" if t is None else t.encode() for t in texts]
     data = np.frombuffer(b" ".join([*encoded, b""]).lower(), np.uint8)
     text_starts = np.cumsum([0, *(len(t) + 1 for t in encoded)])
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = _IN_WORD[data]
+    inside[1:-1] = in_word[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     # Prefix sums of byte value times position power; dividing by the first power makes the
