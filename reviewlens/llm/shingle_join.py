@@ -25,17 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.blocks import HOT_SHARE, deal_into_blocks
+from reviewlens.llm.membership import marked_places, may_be_among
 from reviewlens.llm.near_duplicates import connected
-from reviewlens.llm.storage import settled, stored
+from reviewlens.llm.storage import leaves_only_result, settled, stored
 from reviewlens.llm.word_hashes import NOT_SPACE, hash_windows, hash_words, mix, slices
 from reviewlens.operators.ratings import join_splitting_hot_keys
 
 SHINGLE = 4
 PERCENT = 85
 CLASS_WIDTH = 1.5
-SPARE = 0.25
+SPARE = 1.15
 SEEDS = 8
 SHINGLES_PER_PART = 1_000_000
+DOCUMENTS_PER_PART = 1_000
 MEMBERSHIP_BYTES = 64_000_000
 
 
@@ -53,9 +55,10 @@ class Signatures:
     """Signatures of sets, of which two sets share at least one if ``percent`` of their union is common.
 
     Parts must be many enough for the larger sets of a class of sizes, so there is one scheme for each
-    class: that of the smaller set of a pair counts. A part of less than two shingles tells little
-    and gives no signature. Where a set has so many of these that a pair might agree in no others,
-    it is dealt again by another seed, as is every set that it could be missed by.
+    class: that of the smaller set of a pair counts. Two sets that can differ in ``n`` parts need give
+    only their ``n + 1`` smallest signatures. A part of less than two shingles tells little and gives
+    none. A set with too few telling parts is dealt again by another seed, as is every set that it
+    could miss.
     """
 
     def __init__(self, percent: int):
@@ -64,34 +67,35 @@ class Signatures:
         while self._starts[-1] < 2**40:
             self._starts.append(int(self._starts[-1] * max(CLASS_WIDTH, 110 / percent)) + 1)
 
-    def _differing(self, smaller: int) -> int:
-        """In how many elements a set of this size and a larger one can differ."""
-        larger = smaller * 100 // self._percent
-        return (100 - self._percent) * (smaller + larger) // (100 + self._percent)
+    def _differing(self, a: int, b: int) -> int:
+        """In how many elements linked sets of these sizes can differ."""
+        return (100 - self._percent) * (a + b) // (100 + self._percent)
 
     def _class(self, size: int) -> int:
         return int(np.searchsorted(self._starts, size, "right")) - 1
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         size, found = len(hashes), []
+        larger = size * 100 // self._percent
         # Sets this small can only be equal, and equal sets have one representative.
-        if self._differing(size) == 0:
+        if self._differing(size, larger) == 0:
             return np.array([], np.uint64)
-        for scheme in {self._class(size), self._class(-(-size * self._percent // 100))}:
-            differing = self._differing(self._starts[scheme + 1] - 1)
-            spare = int(differing * SPARE) + 2
-            parts = differing + spare
+        own = self._class(size)
+        for scheme in {own, self._class(-(-size * self._percent // 100))}:
+            smaller = self._starts[scheme + 1] - 1
+            parts = int(self._differing(smaller, smaller * 100 // self._percent) * SPARE) + 3
+            needed = self._differing(size, larger if scheme == own else smaller) + 1
             for seed in range(SEEDS):
                 dealt = mix(hashes + np.uint64(seed)) if seed else hashes
                 part = ((dealt >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
                 # Sums of 40-bit numbers are exact in floating point.
                 sums = np.bincount(part, (hashes & np.uint64(2**40 - 1)).astype(float), parts).astype(np.uint64)
                 marks = mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64((scheme << 40) + (seed << 32))))
-                telling = np.bincount(part, minlength=parts) > 1
-                enough = parts - telling.sum() < spare
-                found.append(marks[telling] if enough or seed < SEEDS - 1 else marks)
-                if enough:
+                telling = marks[np.bincount(part, minlength=parts) > 1]
+                if len(telling) >= needed:
+                    found.append(np.sort(telling)[:needed])
                     break
+                found.append(telling if seed < SEEDS - 1 else marks)
         return np.concatenate(found)
 
 
@@ -167,6 +171,7 @@ def overlapping(seeking: list[np.ndarray], sought: list[np.ndarray], percent: in
             todo.extend((b, alive, overlap) for b in node.below)
 
 
+@leaves_only_result
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, group_id`` for every row: ``group_id`` is the smallest id that links lead to.
 
@@ -176,14 +181,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     marked = stored(_marked(docs, Signatures(percent)), "shingle_signatures")
-    distinct = settled(
-        marked.where("content is not null").groupBy("content")
-        .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("signatures").alias("signatures"))
-    )
-    near = _gathered(distinct)
+    distinct = settled(marked.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first")))
+    near = _gathered(marked, distinct)
     links = stored(_links(docs, near, percent), "shingle_links")
     groups = connected(links)
-    classes = distinct.select("content", "first").join(groups.withColumnRenamed("node", "first"), "first", "left").select(
+    classes = distinct.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "content", F.coalesce("group", "first").alias("group_id")
     )
     rows = marked.select("doc_id", "n_shingles", "content")
@@ -210,19 +212,31 @@ def _marked(docs: DataFrame, sign: Signatures) -> DataFrame:
     return docs.mapInPandas(mark, "doc_id long, n_shingles long, content binary, signatures array<long>")
 
 
-def _gathered(distinct: DataFrame) -> DataFrame:
-    """``signature, doc_id, head, size`` for signatures of several documents. ``head`` is one of them:
-    by a random order of all documents, so that a family of texts gathers around few."""
-    signed = distinct.select(F.col("first").alias("doc_id"), "size", F.explode("signatures").alias("signature"))
-    heads = signed.groupBy("signature").agg(
-        F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id"))["doc_id"].alias("head"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1").drop("n")
+def _gathered(marked: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``signature, doc_id, size, head`` for signatures of several documents. ``head`` is the one with
+    the smallest id, so a family of texts gathers around few."""
+    ones = marked.join(distinct.select("content", F.col("first").alias("doc_id")), ["doc_id", "content"], "left_semi")
+    ones = ones.select("doc_id", F.col("n_shingles").alias("size"), "signatures")
+    heads = settled(
+        ones.select("doc_id", F.explode("signatures").alias("signature")).groupBy("signature")
+        .agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head != last").drop("last")
+    )
+    shared = marked_places(heads, F.col("signature"))
+
+    @F.pandas_udf("array<long>")
+    def likely_shared(signatures: pd.Series) -> pd.Series:
+        return signatures.map(lambda s: s[may_be_among(shared.value, s)])
+
+    signed = ones.select("doc_id", "size", F.explode(likely_shared("signatures")).alias("signature"))
     return stored(signed.join(heads, "signature"), "shared_signatures")
 
 
 def _links(docs: DataFrame, near: DataFrame, percent: int) -> DataFrame:
     """Links ``a < b`` that connect all documents which belong together."""
-    texts = stored(docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi"), "similar_candidates")
+    ids = settled(near.select("doc_id").distinct())
+    sought = marked_places(ids, F.xxhash64("doc_id"))
+    likely = F.pandas_udf(lambda h: pd.Series(may_be_among(sought.value, h.to_numpy())), "boolean")
+    texts = stored(docs.where(likely(F.xxhash64("doc_id"))).join(ids, "doc_id", "left_semi"), "similar_candidates")
     # Each document beside the head that it shares most signatures with.
     met = near.where("doc_id != head").groupBy("doc_id", "head", "size").agg(F.count(F.lit(1)).alias("n"))
     main = met.groupBy("doc_id", "size").agg(F.max_by("head", F.struct("n", "head")).alias("head")).withColumn("seeks", F.lit(False))
@@ -254,5 +268,5 @@ def _compared(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                         group[group == group[b]] = group[a]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    blocks = deal_into_blocks(rows, "head", f"greatest(1, {SHINGLES_PER_PART} div size)")
+    blocks = deal_into_blocks(rows, "head", f"least({DOCUMENTS_PER_PART}, greatest(1, {SHINGLES_PER_PART} div size))")
     return blocks.join(texts, "doc_id").groupBy("head", "i", "j").applyInPandas(link, "a long, b long").distinct()
