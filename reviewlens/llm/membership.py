@@ -4,6 +4,7 @@ shuffle. The join that follows decides exactly."""
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +31,15 @@ def may_be_among(marked: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False only for keys that certainly weren't marked."""
     place = keys & (PLACES - 1)
     return (marked[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def among(keys: DataFrame, key: str) -> Column:
+    """A condition on rows with the same column: false only if their ``key`` is certainly not in
+    ``keys``."""
+    marked = marked_places(keys, F.xxhash64(key))
+
+    @F.pandas_udf("boolean")
+    def likely(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_be_among(marked.value, hashes.to_numpy()))
+
+    return likely(F.xxhash64(key))

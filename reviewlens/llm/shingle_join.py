@@ -24,9 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.blocks import HOT_SHARE, deal_into_blocks
+from reviewlens.llm.blocks import HOT_SHARE, connected, links_around_heads
 from reviewlens.llm.membership import marked_places, may_be_among
-from reviewlens.llm.near_duplicates import connected
 from reviewlens.llm.storage import leaves_only_result, settled, stored
 from reviewlens.llm.word_hashes import NOT_SPACE, hash_windows, hash_words, mix, slices
 from reviewlens.operators.ratings import join_splitting_hot_keys
@@ -37,7 +36,6 @@ CLASS_WIDTH = 1.5
 SPARE = 1.15
 SEEDS = 8
 SHINGLES_PER_PART = 1_000_000
-DOCUMENTS_PER_PART = 1_000
 MEMBERSHIP_BYTES = 64_000_000
 
 
@@ -183,7 +181,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marked = stored(_marked(docs, Signatures(percent)), "shingle_signatures")
     distinct = settled(marked.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first")))
     near = _gathered(marked, distinct)
-    links = stored(_links(docs, near, percent), "shingle_links")
+    links = links_around_heads(docs, near, lambda block: _overlaps(block, percent), SHINGLES_PER_PART)
     groups = connected(links)
     classes = distinct.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "content", F.coalesce("group", "first").alias("group_id")
@@ -231,42 +229,13 @@ def _gathered(marked: DataFrame, distinct: DataFrame) -> DataFrame:
     return stored(signed.join(heads, "signature"), "shared_signatures")
 
 
-def _links(docs: DataFrame, near: DataFrame, percent: int) -> DataFrame:
-    """Links ``a < b`` that connect all documents which belong together."""
-    ids = settled(near.select("doc_id").distinct())
-    sought = marked_places(ids, F.xxhash64("doc_id"))
-    likely = F.pandas_udf(lambda h: pd.Series(may_be_among(sought.value, h.to_numpy())), "boolean")
-    texts = stored(docs.where(likely(F.xxhash64("doc_id"))).join(ids, "doc_id", "left_semi"), "similar_candidates")
-    # Each document beside the head that it shares most signatures with.
-    met = near.where("doc_id != head").groupBy("doc_id", "head", "size").agg(F.count(F.lit(1)).alias("n"))
-    main = met.groupBy("doc_id", "size").agg(F.max_by("head", F.struct("n", "head")).alias("head")).withColumn("seeks", F.lit(False))
-    own = near.where("doc_id = head").select("doc_id", "size", "head").distinct().withColumn("seeks", F.lit(True))
-    first = settled(_compared(main.unionByName(own).withColumn("group", F.col("doc_id")), texts, percent))
-
-    # What still lies in different groups under one signature meets everything around its head.
-    groups = connected(first)
-    grouped = near.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    grouped = settled(grouped)
-    mixed = grouped.groupBy("signature").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    apart = grouped.join(mixed, "signature", "left_semi").select("head", "doc_id", "size", "group").distinct()
-    heads = groups.select(F.col("node").alias("head"), F.col("group").alias("main"))
-    apart = apart.join(heads, "head", "left").withColumn("seeks", F.col("group") != F.coalesce("main", "head")).drop("main")
-    return first.union(_compared(apart, texts, percent)).distinct()
-
-
-def _compared(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links between rows of a head that seek and all its rows, one for every two groups joined."""
-    def link(block: pd.DataFrame) -> pd.DataFrame:
-        sets, ids = shingle_sets(block["text"].tolist()), block["doc_id"].to_numpy()
-        seeks, sought = np.flatnonzero(block["seeks"]), np.flatnonzero(block["sought"])
-        group, found = block["group"].to_numpy().copy(), []
-        if len(seeks) and len(sought):
-            for i, near in overlapping([sets[s] for s in seeks], [sets[s] for s in sought], percent):
-                for a, b in ((seeks[j], sought[i]) for j in near):
-                    if group[a] != group[b]:
-                        found.append((min(ids[a], ids[b]), max(ids[a], ids[b])))
-                        group[group == group[b]] = group[a]
-        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
-
-    blocks = deal_into_blocks(rows, "head", f"least({DOCUMENTS_PER_PART}, greatest(1, {SHINGLES_PER_PART} div size))")
-    return blocks.join(texts, "doc_id").groupBy("head", "i", "j").applyInPandas(link, "a long, b long").distinct()
+def _overlaps(block: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links of the rows of a block that seek with those sought, one for every two groups joined."""
+    sets, ids, group = shingle_sets(block["text"].tolist()), block["doc_id"].to_numpy(), block["group"].to_numpy().copy()
+    seeks, sought, found = np.flatnonzero(block["seeks"]), np.flatnonzero(block["sought"]), []
+    for i, near in overlapping([sets[s] for s in seeks], [sets[s] for s in sought], percent):
+        for a, b in ((seeks[j], sought[i]) for j in near):
+            if group[a] != group[b]:
+                found.append((ids[a], ids[b]))
+                group[group == group[b]] = group[a]
+    return found
