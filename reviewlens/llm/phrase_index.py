@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,8 @@ from reviewlens.llm.word_hashes import hash_words, slices
 
 WINDOW = 10
 BLOCK_TERMS = 500_000
-INDEX_SCHEMA = "doc_ids array<long>, bounds array<long>, terms binary, counts binary, positions binary"
-MATCH_SCHEMA = "doc_id long, n_words long, items array<string>, spans array<struct<start:long,end:long>>"
+INDEX_SCHEMA = "slice string, doc_ids array<long>, bounds array<long>, terms binary, counts binary, positions binary"
+MATCH_SCHEMA = "slice string, place int, doc_id long, n_words long, items array<string>, spans array<struct<start:long,end:long>>"
 
 
 class Phrases(NamedTuple):
@@ -66,6 +67,7 @@ def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_
                 order = np.argsort(found, kind="stable")
                 terms, counts = np.unique(found, return_counts=True)
                 yield pd.DataFrame({
+                    "slice": [uuid4().hex],
                     "doc_ids": [batch["id"].iloc[part].to_numpy()],
                     "bounds": [words.bounds],
                     "terms": [terms.tobytes()],
@@ -130,8 +132,8 @@ def benchmark_matches(
     ``items`` are the ids, as text, of items with an occurring window; ``spans`` the matched
     stretches of words, merged where they touch or overlap, numbered from 0 with an open end. An
     item repeated in the benchmark counts once; an item without an id marks spans but is not
-    listed. Null and empty texts have no words and match nothing, on either side. Documents with
-    equal ids must be equal, as they share one result. Empty tables are allowed.
+    listed. Null and empty texts have no words and match nothing, on either side. Equal and
+    null ids don't matter: every row has its own result. Empty tables are allowed.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     blocks = list(_item_blocks(items, window))
@@ -141,15 +143,16 @@ def benchmark_matches(
     index = build_index(docs, vocabulary, id_col, text_col)
     found = [_search(index, names, phrases, slop) for names, phrases in blocks]
     if len(found) == 1:
-        return found[0]
+        return found[0].drop("slice", "place")
     return (
         reduce(DataFrame.unionByName, found)
-        .groupBy("doc_id")
+        .groupBy("slice", "place", "doc_id")
         .agg(
             F.max("n_words").alias("n_words"),
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
             merged_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
         )
+        .drop("slice", "place")
     )
 
 
@@ -191,6 +194,7 @@ def _search(index: DataFrame, names: list[str | None], phrases: Phrases, slop: i
                     last = np.concatenate([new[1:] - 1, [len(a) - 1]])
                     spans[d] = [{"start": int(x), "end": int(y)} for x, y in zip(a[new], b[last], strict=True)]
                 yield pd.DataFrame({
+                    "slice": row.slice, "place": range(len(items)),
                     "doc_id": pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids], "Int64"),
                     "n_words": np.diff(bounds), "items": items, "spans": spans,
                 })

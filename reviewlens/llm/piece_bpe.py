@@ -101,7 +101,8 @@ def bpe_encode(text: Column, tokens: list[bytes]) -> Column:
         encode = worker_cache("pieces", content, lambda: text_encoder(_tokens(content)))
         return pd.Series([encode(text) for text in texts_or_empty(texts)], dtype=object)
 
-    return ids(text)
+    # Spark repeats deterministic calls for each use of their result, and this one is costly.
+    return ids.asNondeterministic()(text)
 
 
 def bpe_decode(ids: Column, tokens: list[bytes]) -> Column:

@@ -32,7 +32,7 @@ class _TwoTierCounter(WordCache):
 
     def _lengths(self, words: list[str]) -> list[int]:
         rare = [w for w in words if w not in self._frequent]
-        lengths = dict(zip(rare, map(len, encode_joined(self._tokenizer, rare)), strict=True)) if rare else {}
+        lengths = {w: len(ids) // 4 for w, ids in zip(rare, encode_joined(self._tokenizer, rare), strict=True)} if rare else {}
         return [self._frequent[w] if w in self._frequent else lengths[w] for w in words]
 
 

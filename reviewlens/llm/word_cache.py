@@ -12,7 +12,10 @@ when full; that costs time, never correctness.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -43,29 +46,29 @@ class WordCache:
         if self._room < 0:
             self._known, self._room = {}, self._limit
         known = self._known
+        # No other word starts with a blank here, so the key of the first one is its own.
+        words = [" " + first, *words]
         try:
-            rest = [*map(known.__getitem__, words)]
+            return self._combine([*map(known.__getitem__, words)])
         except KeyError:
-            missing = [w for w in dict.fromkeys(words) if w not in known]
+            missing = [w for w in dict.fromkeys(words[1:]) if w not in known]
             head, *found = self._encode([first, *(" " + w for w in missing)])
             known.update(zip(missing, found, strict=True))
-            self._room -= sum(map(len, missing)) * 2 + len(missing) * _ENTRY_BYTES
-            rest = map(known.__getitem__, words)
-        else:
-            head, = self._encode([first])
-        return self._combine([head, *rest])
+            known[words[0]] = head
+            self._room -= (len(first) + sum(map(len, missing))) * 2 + (len(missing) + 1) * _ENTRY_BYTES
+            return self._combine([*map(known.__getitem__, words)])
 
 
-def encode_joined(tokenizer: Tokenizer, words: Sequence[str]) -> list[np.ndarray]:
-    """Token ids of each word, from one call over all of them: the words, each but the first
-    starting with a blank, are encoded as one text and its tokens dealt out by offset."""
+def encode_joined(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
+    """Token ids of each word, as 32-bit numbers, from one call over all of them: the words, each but
+    the first starting with a blank, are encoded as one text and its tokens dealt out by offset."""
     encoding = tokenizer.encode("".join(words), add_special_tokens=False)
-    ids = np.array(encoding.ids, np.uint32)
+    ids = array("I", encoding.ids).tobytes()
     if len(words) == 1:
         return [ids]
-    ends = np.cumsum([len(w) for w in words])
-    starts = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(ids))
-    return np.split(ids, np.searchsorted(starts, ends[:-1]))
+    starts = [start for start, _ in encoding.offsets]
+    cuts = [0, *(4 * bisect_left(starts, end) for end in accumulate(map(len, words[:-1]))), len(ids)]
+    return [ids[a:b] for a, b in pairwise(cuts)]
 
 
 _caches: dict[tuple, Callable] = {}
@@ -85,7 +88,7 @@ def token_ids(tokenizer_json: str) -> Callable[[str], np.ndarray]:
 
     def make() -> Callable[[str], bytes]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        return WordCache(lambda words: [x.tobytes() for x in encode_joined(tokenizer, words)], b"".join)
+        return WordCache(lambda words: encode_joined(tokenizer, words), b"".join)
 
     cache = worker_cache("ids", tokenizer_json, make)
     return lambda text: np.frombuffer(cache(text), np.uint32)

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from reviewlens.llm import phrase_index
 from reviewlens.llm import phrase_index
 from reviewlens.llm.phrase_index import benchmark_matches
 from reviewlens.llm.queries import leaks
@@ -62,3 +63,13 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     assert got[4] == (0, 0, False)
     assert leaks(no_docs, items).collect() == []
     assert not any(r.contaminated for r in leaks(odd_docs, items.limit(0)).collect())
+
+
+def test_rows_keep_their_own_results_for_benchmarks_of_any_size(spark, monkeypatch):
+    say = " ".join("abcdefghij")
+    docs = spark.createDataFrame([(1, say), (1, "no"), (None, say), (None, "no"), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, say), (2, say + " k"), (3, "no")], "item_id long, text string")
+    results = lambda: sorted((str(r.doc_id), r.n_words, r.n_hit, r.n_items) for r in leaks(docs, items).collect())
+    one = results()
+    monkeypatch.setattr(phrase_index, "BLOCK_TERMS", 1)
+    assert one == results() == [("1", 1, 1, 1), ("1", 10, 10, 2), ("None", 0, 0, 0), ("None", 1, 1, 1), ("None", 10, 10, 2)]
