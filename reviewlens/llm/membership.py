@@ -9,18 +9,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PLACES = 1 << 27
+PLACES = 1 << 24
 _BUCKET_BYTES = 4096
 
 
-def marked_places(keys: DataFrame, key: Column) -> Broadcast:
-    """A bit for each of ``PLACES`` remainders, set where some ``key`` has it: 16 MB for any number of
-    keys. With very many keys most bits are set, and the test lets most rows pass."""
-    place = F.pmod(key, F.lit(PLACES)) + 1
+def marked_places(keys: DataFrame, key: Column, places: int = PLACES) -> Broadcast:
+    """A bit for each of ``places`` remainders (a power of two), set where some ``key`` has it: 2 MB for
+    any number of keys. With very many keys most bits are set, and the test lets most rows pass."""
+    place = F.pmod(key, F.lit(places)) + 1
     buckets = keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
-    bits = np.zeros(PLACES // 8, np.uint8)
+    bits = np.zeros(places // 8, np.uint8)
     for row in buckets.toLocalIterator():
         start = (row.bucket - 1) * _BUCKET_BYTES
         bits[start : start + _BUCKET_BYTES] = np.frombuffer(row.bits, np.uint8)
@@ -29,7 +29,7 @@ def marked_places(keys: DataFrame, key: Column) -> Broadcast:
 
 def may_be_among(marked: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False only for keys that certainly weren't marked."""
-    place = keys & (PLACES - 1)
+    place = keys & (8 * len(marked) - 1)
     return (marked[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 

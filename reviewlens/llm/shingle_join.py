@@ -36,6 +36,8 @@ CLASS_WIDTH = 1.5
 SPARE = 1.15
 SEEDS = 8
 SHINGLES_PER_PART = 1_000_000
+# There are many more signatures than documents.
+SIGNATURE_PLACES = 1 << 27
 MEMBERSHIP_BYTES = 64_000_000
 
 
@@ -219,7 +221,7 @@ def _gathered(marked: DataFrame, distinct: DataFrame) -> DataFrame:
         ones.select("doc_id", F.explode("signatures").alias("signature")).groupBy("signature")
         .agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head != last").drop("last")
     )
-    shared = marked_places(heads, F.col("signature"))
+    shared = marked_places(heads, F.col("signature"), SIGNATURE_PLACES)
 
     @F.pandas_udf("array<long>")
     def likely_shared(signatures: pd.Series) -> pd.Series:
