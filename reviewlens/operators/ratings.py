@@ -25,6 +25,7 @@ VALID_STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 # Explicit hot-key splitting: the dimension rows of hot keys are broadcast only up to this many.
 MAX_HOT_DIMENSION_ROWS = 1_000_000
+SALTS = 32
 
 
 def hot_keys(big: DataFrame, key: str, share: float) -> list:
@@ -39,17 +40,20 @@ def hot_keys(big: DataFrame, key: str, share: float) -> list:
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, share: float) -> DataFrame:
     """Inner equi-join on ``key`` where rows of hot keys (see ``hot_keys``) meet a broadcast
     of the small side's rows for those keys, so a key holding a large share of ``big`` is
-    never shuffled to one task; all other rows take the ordinary shuffle join. Falls back to
-    the plain join when there are no hot keys or their small-side rows exceed
-    ``MAX_HOT_DIMENSION_ROWS``."""
+    never shuffled to one task; all other rows take the ordinary shuffle join. Where the small side
+    has more than ``MAX_HOT_DIMENSION_ROWS`` rows for the hot keys, these are repeated for ``SALTS``
+    parts of the big side's rows instead."""
     keys = hot_keys(big, key, share)
     if not keys:
         return big.join(small, key)
     is_hot = F.col(key).isin(keys)
     hot_small = small.where(is_hot)
     if hot_small.count() > MAX_HOT_DIMENSION_ROWS:
-        return big.join(small, key)
-    hot = big.where(is_hot).join(F.broadcast(hot_small), key)
+        salted = big.where(is_hot).withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+        repeated = hot_small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        hot = salted.join(repeated, [key, "_salt"]).drop("_salt")
+    else:
+        hot = big.where(is_hot).join(F.broadcast(hot_small), key)
     cold = big.where(~is_hot).join(small.where(~is_hot), key)
     return hot.unionByName(cold)
 

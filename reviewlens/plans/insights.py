@@ -84,7 +84,7 @@ def user_state_footprint_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def best_catalog_row(spark: SparkSession, source_dir: str) -> DataFrame:
     """One catalogue row per business key: highest stars, then most reviews, then earliest."""
-    numbered = tables.numbered(spark, source_dir, "businesses", "_input_position")
+    numbered = tables.numbered(spark, source_dir, "businesses", "_input_position", long_ids=True)
     return Q.best_catalog_row(numbered, "_input_position")
 
 

@@ -47,8 +47,9 @@ _RUNS: dict[tuple, TrainingRun] = {}
 _LOCK = threading.Lock()
 
 
-# ALS rating blocks hold about this many ratings each, whatever the cluster.
-RATINGS_PER_BLOCK = 200_000
+# ALS rating blocks hold about this many ratings each, whatever the cluster. Every task prepares a
+# buffer for each pair of blocks: some 1.2 million for the 2^31 ratings that int ids allow.
+RATINGS_PER_BLOCK = 2_000_000
 
 
 def default_parallelism(spark: SparkSession) -> int:
@@ -61,8 +62,11 @@ def als_blocks(spark: SparkSession, ratings: DataFrame) -> int:
     The count depends on the data alone: the factors depend on it, so the same ratings and seed
     give the same model on every cluster, and blocks stay of one size as the data grow.
     """
-    rows = ratings.where(TR.is_usable()).count()
-    return max(1, math.ceil(rows / RATINGS_PER_BLOCK))
+    return blocks_for(ratings.where(TR.is_usable()).count())
+
+
+def blocks_for(usable_ratings: int) -> int:
+    return max(1, math.ceil(usable_ratings / RATINGS_PER_BLOCK))
 
 
 def train_recommender_job(

@@ -94,3 +94,10 @@ def test_saved_model_predicts_identically(spark, split, scratch):
 def test_numeric_id_maps_are_one_key_per_id(spark, sf001):
     maps = TR.numeric_id_maps(tables.ratings(spark, sf001))
     assert maps.groupBy("kind", "numeric_id").count().where("count > 1").count() == 0
+
+
+def test_als_blocks_stay_few_for_the_largest_table():
+    from reviewlens.plans.training import blocks_for
+
+    assert blocks_for(0) == blocks_for(2_000_000) == 1
+    assert blocks_for(2**31) ** 2 < 2_000_000
