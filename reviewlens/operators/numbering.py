@@ -63,6 +63,29 @@ def number_in_input_order(
     return numbered.drop(*dropped)
 
 
+def number_by_split(
+    df: DataFrame, id_col: str, split_col: str, within: str | None = None, long_ids: bool = False
+) -> DataFrame:
+    """Add ``id_col``: the 1-based position in input order, or within each value of ``within``.
+
+    For text input, whose rows don't know their place in the file. ``split_col`` orders the parts of
+    the input; each is read by one task, in order. So counting the rows of every part once gives
+    the offsets of all, and no row is sorted. ``df`` must come straight from the scan.
+    """
+    tagged = df.withColumn(_MONO, F.monotonically_increasing_id())
+    keys = [split_col] if within is None else [within, split_col]
+    sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.min(_MONO).alias("_first"))
+    before = (Window.partitionBy(within) if within else Window).orderBy(split_col).rowsBetween(Window.unboundedPreceding, -1)
+    # Three numbers per part of the input, whose place is known by its hash.
+    offsets = F.broadcast(sizes.select(
+        F.xxhash64(split_col).alias("_split"), "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+    ))
+    position = F.col("_offset") + F.col(_MONO) - F.col("_first") + 1
+    return tagged.withColumn("_split", F.xxhash64(split_col)).join(offsets, "_split").withColumn(
+        id_col, position.cast("bigint") if long_ids else _checked_int(position, id_col)
+    ).drop("_split", "_first", "_offset", _MONO, split_col)
+
+
 def number_by_order(df: DataFrame, order_cols: list[Column | str], id_col: str, start: int = 0) -> DataFrame:
     """Add ``id_col`` = ``start`` + 1-based position of each row in ``order_cols`` order.
 

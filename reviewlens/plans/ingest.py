@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from reviewlens.config import new_run_dir
 from reviewlens.functions.dates import DATE_FORMAT, TIMESTAMP_FORMAT, parse_date, parse_timestamp
-from reviewlens.operators.numbering import number_by_order, number_in_input_order
+from reviewlens.operators.numbering import number_by_split, number_in_input_order
 from reviewlens.schemas import SOURCE_TABLES, table_path
 from reviewlens.sources import json_lines
 from reviewlens.sources.tables import read_table, read_with_input_position, write_counted
@@ -41,6 +42,8 @@ class IngestSpec:
     timestamp_format: str = TIMESTAMP_FORMAT
     num_output_partitions: int | None = None
     schema: StructType | str | None = None
+    strict: bool = False  # Unreadable dates fail the ingest instead of becoming null.
+    min_splits: int = json_lines.MIN_SPLITS  # JSON input is cut into this many parts at least.
 
     @property
     def id_column(self) -> str | None:
@@ -48,7 +51,7 @@ class IngestSpec:
 
 
 def prepare(spark: SparkSession, spec: IngestSpec) -> DataFrame:
-    """The rows an ingest writes, as a lazy DataFrame (numbering checkpoints JSON input)."""
+    """The rows an ingest writes, as a lazy DataFrame."""
     if spec.input_format == "parquet":
         if spec.id_column:
             df = number_in_input_order(
@@ -57,24 +60,22 @@ def prepare(spark: SparkSession, spec: IngestSpec) -> DataFrame:
         else:
             df = read_table(spark, spec.input_path, "parquet", spec.schema)
     elif spec.input_format == "json":
-        df = json_lines.read_json_lines(spark, spec.input_path, spec.schema)
+        df = json_lines.read_json_lines(spark, spec.input_path, spec.schema, keep_split=spec.id_column is not None)
         if spec.id_column:
-            order = [json_lines.JSON_FILE, json_lines.JSON_BLOCK, json_lines.JSON_SEQ]
-            df = number_by_order(
-                json_lines.with_json_input_position(df), order, spec.id_column
-            ).drop(*order)
+            df = number_by_split(df, spec.id_column, json_lines.JSON_SPLIT)
     else:
         raise ValueError(f"unsupported input format {spec.input_format!r}")
     if spec.date_column:
-        df = parse_date(df, spec.date_column, spec.date_format)
+        df = parse_date(df, spec.date_column, spec.date_format, spec.strict)
     if spec.timestamp_column:
-        df = parse_timestamp(df, spec.timestamp_column, spec.timestamp_format)
+        df = parse_timestamp(df, spec.timestamp_column, spec.timestamp_format, spec.strict)
     return df
 
 
 def ingest(spark: SparkSession, spec: IngestSpec) -> int:
     """Run one ingest; returns the number of records written (equal to records read)."""
-    records = write_counted(prepare(spark, spec), spec.output_path, spec.num_output_partitions)
+    with json_lines.at_least_splits(spark, spec.min_splits) if spec.input_format == "json" else nullcontext():
+        records = write_counted(prepare(spark, spec), spec.output_path, spec.num_output_partitions)
     log.info("ingested %s: %d records -> %s", spec.source, records, spec.output_path)
     return records
 
