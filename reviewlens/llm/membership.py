@@ -21,7 +21,8 @@ def marked_places(keys: DataFrame, key: Column, places: int = PLACES) -> Broadca
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
     bits = np.zeros(places // 8, np.uint8)
-    for row in buckets.toLocalIterator():
+    # At most 2 MB in all. One job fetches them, where a local iterator would take one per partition.
+    for row in buckets.collect():
         start = (row.bucket - 1) * _BUCKET_BYTES
         bits[start : start + _BUCKET_BYTES] = np.frombuffer(row.bits, np.uint8)
     return keys.sparkSession.sparkContext.broadcast(bits)
