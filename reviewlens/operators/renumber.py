@@ -31,10 +31,13 @@ def renumbered_model(model: ALSModel, numbers: DataFrame) -> ALSModel:
         ids = numbers.where((F.col("kind") == kind) & F.col("new_id").isNotNull()).select(F.col("old_id").alias("id"), "new_id")
         return getattr(model, FACTORS[kind]).join(ids, "id").select(F.col("new_id").cast("int").alias("id"), "features")
 
-    jvm = numbers.sparkSession._jvm
-    moved = ALSModel(jvm.org.apache.spark.ml.recommendation.ALSModel(
-        model.uid, model.rank, factors("user")._jdf, factors("business")._jdf
-    ))
+    return with_factors(model, factors("user"), factors("business"))
+
+
+def with_factors(model: ALSModel, users: DataFrame, businesses: DataFrame) -> ALSModel:
+    """A model like ``model`` with other factor tables."""
+    jvm = users.sparkSession._jvm
+    moved = ALSModel(jvm.org.apache.spark.ml.recommendation.ALSModel(model.uid, model.rank, users._jdf, businesses._jdf))
     return (
         moved.setUserCol(model.getUserCol()).setItemCol(model.getItemCol())
         .setPredictionCol(model.getPredictionCol()).setColdStartStrategy(model.getColdStartStrategy())
