@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import recommend as REC
-from reviewlens.operators.topk import top_items_by_dot
+from reviewlens.operators.topk import among_best_by_dot, top_items_by_dot
 
 CATALOGUE = (
     "business_id_numeric int, business_id string, name string, stars double, review_count bigint, "
@@ -217,3 +217,42 @@ def test_blocked_top_k_keeps_large_integer_keys_exact(spark):
         broadcast_bytes=0, items_per_block=2,
     ).orderBy("rank").collect()
     assert [(r.qid, r.iid) for r in got] == [(big, 3), (big, 1)]
+
+
+def test_widened_retry_ranks_no_more_than_was_asked_for(spark, monkeypatch):
+    users, items, catalogue, ratings = _model(spark)
+    sought = []
+
+    def spy(queries, items, **options):
+        sought.append(queries.agg(F.max(options["limit_col"])).first()[0])
+        return top_items_by_dot(queries, items, **options)
+
+    monkeypatch.setattr(REC, "top_items_by_dot", spy)
+    requests = REC.servable_requests(spark.createDataFrame([(1, "u1", 1, "AZ"), (2, "u1", 1, "ON")], REQUESTS), ratings)
+    assert _answers(REC.answer_requests_widened(requests, users, items, catalogue, pool=4)) == {1: [3]}
+    assert sought == [1, 1]
+
+
+@pytest.mark.parametrize("budget", [0, 1 << 24], ids=["blocked", "broadcast"])
+def test_many_items_and_pools_match_brute_force(spark, budget):
+    rng = np.random.default_rng(8)
+    q = np.concatenate([rng.normal(size=(30, 4)), np.zeros((1, 4))]).astype(np.float32)
+    v = np.round(rng.normal(size=(5000, 4)) * 4).astype(np.float32) / 4
+    q = np.round(q * 4) / 4
+    queries = spark.createDataFrame([(i, 3000 if i == 5 else i, x.tolist()) for i, x in enumerate(q)], "qid int, k int, vec array<float>")
+    items = spark.createDataFrame([(j, x.tolist()) for j, x in enumerate(v)], "iid int, vec array<float>")
+    best = [np.lexsort((np.arange(5000), -(v @ x))) for x in q]
+    got = top_items_by_dot(
+        queries, items, query_keys=["qid"], query_vec="vec", limit_col="k", item_key="iid", item_vec="vec",
+        items_per_block=2100, broadcast_bytes=budget,
+    ).toPandas().sort_values(["qid", "rank"]).groupby("qid")["iid"].agg(list)
+    assert got.to_dict() == {i: best[i][: 3000 if i == 5 else i].tolist() for i in range(1, 31)}
+
+    scored = spark.createDataFrame(
+        [(i, int(j), x.tolist(), float(v[j] @ x)) for i, x in enumerate(q) for j in best[i][690:710]],
+        "qid int, iid int, vec array<float>, score float",
+    )
+    inside = among_best_by_dot(
+        scored, items, 700, query_vec="vec", item_key="iid", item_vec="vec", items_per_block=2100, broadcast_bytes=budget
+    )
+    assert {(r.qid, r.iid) for r in inside.collect()} == {(i, int(j)) for i in range(31) for j in best[i][690:700]}
