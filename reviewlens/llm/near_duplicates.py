@@ -2,8 +2,7 @@
 
 1. Documents with equal shingles are represented by one of them. Copies so neither cost work nor
    make the shingles of a much copied text look common, which would part it from its edits.
-2. Shingles found in at least ``COMMON`` of these documents are counted exactly; rarer ones all get
-   the weight of that limit. There are few common ones by arithmetic, so they are broadcast.
+2. For every shingle the documents that have it are counted, which gives its weight.
    Improved consistent weighted sampling draws ``BANDS * ROWS`` samples from each document's
    weighted shingles. Two documents draw the same sample with a chance equal to their weighted
    Jaccard similarity.
@@ -18,6 +17,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache, lru_cache
 
@@ -34,10 +34,11 @@ from reviewlens.operators.ratings import join_splitting_hot_keys
 
 SHINGLE = 5
 THRESHOLD = 0.8
-COMMON = 0.01
+SMOOTHING = 0.01
 BANDS, ROWS = 14, 5
 CHARACTERS_PER_PART = 8_000_000
 _TABLE_BITS = 16
+_PACKED = np.uint64(2**48 - 1)
 
 
 def shingles(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -50,69 +51,10 @@ def shingles(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def common_shingles(docs: DataFrame, share: float = COMMON) -> tuple[np.ndarray, np.ndarray, int]:
-    """Shingles of at least ``share`` of the documents, their document counts, and all documents.
-
-    A shingle of that share reaches half the share within the slices of documents that together
-    hold at least half of its occurrences. So each slice reports only shingles above half the
-    share, and those whose reports add up to half the share of all documents are then counted
-    exactly. The sum over all shingles of their document counts is the number of shingles of all
-    documents, so at most ``2 / share`` times the mean document's shingles get that far.
-    """
-    def reports(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for part in slices(texts, 8_000_000):
-                found, n = [], len(texts[part])
-                for piece in slices(texts[part]):
-                    found += [h for h, _ in shingles(texts[part][piece])]
-                values, counts = np.unique(np.concatenate([*found, np.array([], np.uint64)]), return_counts=True)
-                often = counts >= n * share / 2
-                yield pd.DataFrame({
-                    "shingle": np.append(values[often].view(np.int64), 0),
-                    "docs": np.append(counts[often], n), "all": np.append(np.zeros(often.sum(), bool), True),
-                })
-
-    schema = "shingle long, docs long, all boolean"
-    reported = docs.select("text").mapInPandas(reports, schema).groupBy("all", "shingle").agg(F.sum("docs").alias("docs"))
-    reported = settled(reported)
-    total = reported.where("all").agg(F.sum("docs")).first()[0] or 0
-    likely = reported.where(~F.col("all") & (F.col("docs") >= total * share / 2)).select("shingle").collect()
-    sought = docs.sparkSession.sparkContext.broadcast(np.unique(np.array([r.shingle for r in likely], np.int64).view(np.uint64)))
-
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(len(sought.value), np.int64)
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for part in slices(texts):
-                for h, _ in shingles(texts[part]):
-                    totals += np.isin(sought.value, h, assume_unique=True)
-        yield pd.DataFrame({"shingle": sought.value.view(np.int64), "docs": totals})
-
-    if not likely:
-        return np.array([], np.uint64), np.array([], np.int64), total
-    exact = (
-        docs.select("text").mapInPandas(counts, "shingle long, docs long")
-        .groupBy("shingle").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= total * share).collect()
-    )
-    order = np.argsort(found := np.array([r.shingle for r in exact], np.int64).view(np.uint64))
-    return found[order], np.array([r.docs for r in exact], np.int64)[order], total
-
-
-class Weights:
-    """TF-IDF weights of shingles."""
-
-    def __init__(self, common: np.ndarray, docs: np.ndarray, total: int, share: float = COMMON):
-        self._common = common
-        self._idf = np.log1p(total / np.maximum(docs, 1))
-        self._rare = np.log1p(1 / share)
-
-    def __call__(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        idf = np.full(len(hashes), self._rare)
-        if len(self._common):
-            at = np.minimum(np.searchsorted(self._common, hashes), len(self._common) - 1)
-            idf = np.where(self._common[at] == hashes, self._idf[at], idf)
-        return counts * idf
+def idf(docs: np.ndarray, total: int) -> np.ndarray:
+    """Weights of shingles found in ``docs`` of ``total`` documents, smoothed: ``SMOOTHING`` of all documents
+    are added to each count, so that a few rare shingles don't outweigh a whole shared text."""
+    return np.log1p(total / (docs + SMOOTHING * total))
 
 
 @cache
@@ -179,11 +121,11 @@ def near_duplicate_groups(
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     marked = stored(_contents(docs), "contents")
     distinct, unique = one_of_each(docs, marked)
-    weigh = docs.sparkSession.sparkContext.broadcast(Weights(*common_shingles(unique)))
-    signs = stored(_signatures(unique, weigh), "signatures")
+    total, characters = distinct.count(), docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    signs = stored(signatures(unique, total, characters), "signatures")
     links = links_around_heads(
-        unique.join(signs.select("doc_id", "samples"), "doc_id"), _shared_bands(signs),
-        lambda block: links_across(block, weigh.value, threshold), CHARACTERS_PER_PART,
+        unique.join(signs.select("doc_id", "samples", "counts"), "doc_id"), _shared_bands(signs),
+        lambda block: links_across(block, total, threshold), CHARACTERS_PER_PART,
     )
     groups = connected(links)
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("n_links"))
@@ -228,20 +170,74 @@ def one_of_each(docs: DataFrame, marked: DataFrame) -> tuple[DataFrame, DataFram
     return contents.drop("rows"), docs.where(~may_repeat).union(again)
 
 
-def _signatures(docs: DataFrame, weigh) -> DataFrame:
-    def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
-            for part in slices(texts):
-                bands, samples, sizes = [], [], [len(t or "") for t in texts[part]]
-                for hashes, counts in shingles(texts[part]):
-                    drawn = weighted_samples(hashes, weigh.value(hashes, counts)) if len(hashes) else hashes
-                    bands.append(hash_windows(drawn, ROWS)[::ROWS].view(np.int64))
-                    # 16 bits of each sample tell well enough whether two documents drew the same.
-                    samples.append(mix(drawn).astype(np.uint16).tobytes())
-                yield pd.DataFrame({"doc_id": ids[part], "size": sizes, "bands": bands, "samples": samples})
+def signatures(docs: DataFrame, total: int, characters: int) -> DataFrame:
+    """``doc_id, size, bands, samples, counts`` of documents with distinct ids. ``counts`` holds for each
+    shingle of a text, by ascending hash, how many of the ``total`` documents have it.
+
+    Documents are dealt into runs of about ``CHARACTERS_PER_PART``. Each run sends its shingles, dealt by
+    hash, to be added up, and gets back the counts of those that several documents have.
+    """
+    runs = max(1, math.ceil(characters / CHARACTERS_PER_PART))
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(runs)).cast("int").alias("run"))
+    schema = "run int, part int, shingles binary, docs binary"
+
+    def outline(run: pd.DataFrame) -> pd.DataFrame:
+        texts = run["text"].tolist()
+        found = [hashes for some in slices(texts) for hashes, _ in shingles(texts[some])]
+        values, docs = np.unique(np.concatenate(found), return_counts=True)
+        parts = (values >> np.uint64(32)) * np.uint64(runs) >> np.uint64(32)
+        bounds = np.searchsorted(parts, np.arange(runs + 1, dtype=np.uint64))
+        return pd.DataFrame([
+            (run["run"].iloc[0], part, _packed(values[a:b]), docs[a:b].astype(np.int32).tobytes())
+            for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if a < b
+        ], columns=["run", "part", "shingles", "docs"])
+
+    def add_up(part: pd.DataFrame) -> pd.DataFrame:
+        values, docs = _unpacked(part)
+        _, at = np.unique(values, return_inverse=True)
+        docs = np.bincount(at, docs).astype(np.int32)[at]
+        bounds = np.cumsum([0, *(len(d) // 4 for d in part["docs"])])
+        several = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return part.assign(
+            shingles=[_packed(values[s][docs[s] > 1]) for s in several], docs=[docs[s][docs[s] > 1].tobytes() for s in several]
+        )
+
+    def sign(run: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        values, docs = _unpacked(counted)
+        order = np.argsort(values)
+        # The last entry stands for all shingles of one document only.
+        values, docs = np.append(values[order], np.uint64(2**64 - 1)), np.append(docs[order], np.int32(1))
+        texts = run["text"].tolist()
+        bands, samples, counts = [], [], []
+        for some in slices(texts):
+            for hashes, times in shingles(texts[some]):
+                at = np.searchsorted(values, hashes & _PACKED)
+                counts.append(np.where(values[at] == hashes & _PACKED, docs[at], 1).astype(np.int32))
+                drawn = weighted_samples(hashes, times * idf(counts[-1], total)) if len(hashes) else hashes
+                bands.append(hash_windows(drawn, ROWS)[::ROWS].view(np.int64))
+                # 16 bits of each sample tell well enough whether two documents drew the same.
+                samples.append(mix(drawn).astype(np.uint16).tobytes())
+        return pd.DataFrame({
+            "doc_id": run["doc_id"], "size": [len(t or "") for t in texts], "bands": bands, "samples": samples,
+            "counts": [c.tobytes() for c in counts],
+        })
+
+    counted = dealt.groupBy("run").applyInPandas(outline, schema).groupBy("part").applyInPandas(add_up, schema)
+    counted = stored(counted, "shingle_counts")
+    return dealt.groupBy("run").cogroup(counted.groupBy("run")).applyInPandas(
+        sign, "doc_id long, size long, bands array<long>, samples binary, counts binary"
+    )
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """The lower 48 bits of hashes: enough beside the upper ones, by which they are dealt."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
 
-    return docs.mapInPandas(signatures, "doc_id long, size long, bands array<long>, samples binary")
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The packed hashes of all rows, and in how many documents each was found."""
+    packed = np.frombuffer(b"".join(rows["shingles"]), np.uint8).reshape(-1, 6)
+    return np.pad(packed, ((0, 0), (0, 2))).view("<u8").ravel(), np.frombuffer(b"".join(rows["docs"]), np.int32)
 
 
 def _shared_bands(signs: DataFrame) -> DataFrame:
@@ -254,10 +250,10 @@ def _shared_bands(signs: DataFrame) -> DataFrame:
     return stored(bands.join(heads.drop("last"), "signature"), "shared_bands")
 
 
-def links_across(rows: pd.DataFrame, weigh: Weights, threshold: float) -> list[tuple[int, int]]:
+def links_across(rows: pd.DataFrame, total: int, threshold: float) -> list[tuple[int, int]]:
     """Links of the rows that seek with those sought, one for every two groups that they join."""
     ids, texts, group = rows["doc_id"].to_numpy(), rows["text"].tolist(), rows["group"].to_numpy().copy()
-    sought = np.flatnonzero(rows["sought"])
+    sought, counts = np.flatnonzero(rows["sought"]), rows["counts"].tolist()
     samples = np.frombuffer(b"".join(rows["samples"]), np.uint16).reshape(len(rows), -1)
     others = np.ascontiguousarray(samples[sought].T)
     # Four standard deviations below the number of equal samples expected at the threshold.
@@ -266,8 +262,8 @@ def links_across(rows: pd.DataFrame, weigh: Weights, threshold: float) -> list[t
 
     @cache
     def weighted(row: int) -> tuple[np.ndarray, np.ndarray]:
-        (hashes, counts), = shingles([texts[row]])
-        return hashes, weigh(hashes, counts)
+        (hashes, times), = shingles([texts[row]])
+        return hashes, times * idf(np.frombuffer(counts[row], np.int32), total)
 
     found = []
     for row in np.flatnonzero(rows["seeks"]):

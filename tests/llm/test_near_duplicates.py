@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -9,9 +9,12 @@ from reviewlens.llm.near_duplicates import near_duplicate_groups
 
 def brute_force(spark, rows):
     """Connected groups over all pairs that reach the threshold."""
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    weigh = nd.Weights(*nd.common_shingles(nd.one_of_each(docs, nd._contents(docs))[1]))
-    sets = [(i, (h, weigh(h, c))) for (i, _), (h, c) in zip(rows, nd.shingles([t for _, t in rows]), strict=True)]
+    found = nd.shingles([t for _, t in rows])
+    # Texts of equal shingles count as one document, texts without any as one each.
+    distinct = {(h.tobytes(), c.tobytes()) if len(h) else i: h for i, (h, c) in enumerate(found)}
+    docs = Counter(x for h in distinct.values() for x in h.tolist())
+    weigh = lambda h, c: c * nd.idf(np.array([docs[x] for x in h.tolist()]), len(distinct))
+    sets = [(i, (h, weigh(h, c))) for (i, _), (h, c) in zip(rows, found, strict=True)]
     group = {i: i for i, _ in sets}
     for n, (i, a) in enumerate(sets):
         for j, b in sets[:n]:
@@ -108,5 +111,19 @@ def test_weights_do_not_depend_on_partitions(spark):
     rows = [(1, " ".join(words)), (2, " ".join([*words[:30], "changed", *words[31:]]))]
     rows += [(i, " ".join(f"d{i}x{j}" for j in range(60))) for i in range(3, 11)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    one, several = nd.common_shingles(docs.coalesce(1)), nd.common_shingles(docs.repartition(10, "doc_id"))
-    assert all(np.array_equal(a, b) for a, b in zip(one, several, strict=True))
+    one, several = (
+        sorted(nd.signatures(d, 10, characters).collect())
+        for d, characters in ((docs.coalesce(1), 1), (docs.repartition(10, "doc_id"), 5 * nd.CHARACTERS_PER_PART))
+    )
+    assert one == several
+
+
+def test_rare_shingles_have_weights_of_their_own(spark):
+    """Made-up texts: of 400, three share a passage and two another one, far less than a hundredth."""
+    shared = {1: "a b c d e", 2: "a b c d e", 3: "a b c d e", 4: "f g h i j", 5: "f g h i j"}
+    rows = [(i, shared.get(i, f"only{i}") + f" {i}") for i in range(1, 401)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signs = nd.signatures(docs, 400, 5 * nd.CHARACTERS_PER_PART).collect()
+    counts = {r.doc_id: sorted(np.frombuffer(r.counts, np.int32).tolist()) for r in signs}
+    assert counts == {i: [1, 3] if i < 4 else [1, 2] if i < 6 else [1] for i in range(1, 401)}
+    assert nd.idf(np.array([1, 2, 3]), 400).tolist() == sorted(set(nd.idf(np.array([1, 2, 3]), 400)), reverse=True)
