@@ -38,16 +38,19 @@ SMOOTHING = 0.01
 BANDS, ROWS = 14, 5
 CHARACTERS_PER_PART = 8_000_000
 _TABLE_BITS = 16
-_PACKED = np.uint64(2**48 - 1)
+_PACKED, _MARKS = np.uint64(2**48 - 1), np.uint64(2**22 - 1)
 
 
 def shingles(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Distinct shingle hashes of each text, ascending, and how often each occurs. A text of fewer
     words than a shingle has one, of all its words; a text without words has none."""
     words = hash_words(texts)
+    windows = hash_windows(words.hashes, SHINGLE)
     out = []
     for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-        out.append(np.unique(hash_windows(words.hashes[a:b], max(1, min(SHINGLE, b - a))), return_counts=True))
+        found = np.sort(windows[a : b - SHINGLE + 1] if b - a >= SHINGLE else hash_windows(words.hashes[a:b], max(1, b - a)))
+        repeated = (found[1:] == found[:-1]).any()
+        out.append(np.unique(found, return_counts=True) if repeated else (found, np.ones(len(found), np.int64)))
     return out
 
 
@@ -57,46 +60,52 @@ def idf(docs: np.ndarray, total: int) -> np.ndarray:
     return np.log1p(total / (docs + SMOOTHING * total))
 
 
-@cache
-def _draws() -> tuple[np.ndarray, ...]:
-    """For each sample a hash factor, and tables of the random numbers that sampling needs."""
+@lru_cache(2)
+def _draws(usual: float) -> tuple[np.ndarray, tuple[np.ndarray, ...], np.ndarray]:
+    """For each sample a hash factor, tables of the random numbers that sampling needs, and ln a of
+    elements of the weight ``usual`` for every place in the tables, which it puts in ascending order."""
     rng = np.random.default_rng(5)
-    factors = rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = rng.integers(1, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     size = 1 << _TABLE_BITS
     r, c = rng.gamma(2, 1, size).astype(np.float32), rng.gamma(2, 1, size).astype(np.float32)
-    return factors, r, np.log(c), rng.random(size, np.float32)
+    tables = r, np.log(c), rng.random(size, np.float32)
+    log_a = _draw(tables, np.arange(size), np.float64(usual))[1]
+    order = np.argsort(log_a, kind="stable")
+    return factors, tuple(table[order] for table in tables), log_a[order]
 
 
-def _draw(at: np.ndarray, weights: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+def _draw(tables: tuple[np.ndarray, ...], at: np.ndarray, weights: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
     """t and ln a of elements, given their places in the tables of random numbers."""
-    _, r, log_c, b = _draws()
-    r, b = r[at], b[at]
+    r, log_c, b = (table[at] for table in tables)
     t = np.floor(np.log(weights).astype(np.float32) / r + b)
-    return t, log_c[at] - r * (t - b + 1)
+    return t, log_c - r * (t - b + 1)
 
 
-@lru_cache(64)
-def _draw_all(weight: float) -> np.ndarray:
-    """ln a of elements of one weight, for every place in the tables."""
-    return _draw(np.arange(1 << _TABLE_BITS), np.float64(weight))[1]
-
-
-def weighted_samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def weighted_samples(hashes: np.ndarray, weights: np.ndarray, usual: float = 1.0) -> np.ndarray:
     """The consistent samples of one weighted set, each as one number.
 
     For every element k: t = floor(ln S / r + b), ln y = r (t - b), ln a = ln c - ln y - r. The
-    sample is the pair (k, t) with the smallest a. Most elements have the same weight, so for
-    those ln a is looked up.
+    sample is the pair (k, t) with the smallest a.
+
+    ln a never falls when a weight S gets smaller. Up to the weight ``usual``, only elements that
+    would reach the smallest a found so far with that weight are therefore looked at closely.
     """
-    at = ((hashes * _draws()[0][:, None]) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
-    usual = np.partition(weights, len(weights) // 2)[len(weights) // 2]
-    log_a = _draw_all(float(usual)).take(at)
-    others = np.flatnonzero(weights != usual)
-    if len(others):
-        log_a[:, others] = _draw(at[:, others], weights[others])[1]
-    best = np.argmin(log_a, axis=1)
-    chosen = _draw(at[np.arange(len(best)), best], weights[best])[0].astype(np.int64).astype(np.uint64)
-    return hashes[best] + chosen * np.uint64(0x9E3779B97F4A7C15)
+    factors, tables, log_a = _draws(usual)
+    shift = np.uint32(32 - _TABLE_BITS)
+    products = (hashes >> np.uint64(32)).astype(np.uint32) * factors
+    samples = np.arange(len(factors))
+    first = np.argmin(products, axis=1)
+    reached = _draw(tables, products[samples, first] >> shift, weights[first])[1]
+    # Subtraction wraps around where all places are to be looked at.
+    last = (np.searchsorted(log_a, reached, "right").astype(np.uint32) << shift) - np.uint32(1)
+    near = products <= last[:, None]
+    if (heavy := weights > usual).any():
+        near |= heavy
+    at = np.flatnonzero(near)
+    sample, element = np.divmod(at, len(hashes))
+    t, found = _draw(tables, products.ravel()[at] >> shift, weights[element])
+    best = np.lexsort((found, sample))[np.searchsorted(sample, samples)]
+    return hashes[element[best]] + t[best].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -207,13 +216,21 @@ def signatures(docs: DataFrame, total: int, characters: int) -> DataFrame:
         order = np.argsort(values)
         # The last entry stands for all shingles of one document only.
         values, docs = np.append(values[order], np.uint64(2**64 - 1)), np.append(docs[order], np.int32(1))
+        # Most shingles are in one document only, which this tells without a search.
+        may_be_counted = np.zeros(1 << 22, bool)
+        may_be_counted[values & _MARKS] = True
+        usual = float(idf(np.ones(1), total)[0])
         texts = run["text"].tolist()
         bands, samples, counts = [], [], []
         for some in slices(texts):
             for hashes, times in shingles(texts[some]):
-                at = np.searchsorted(values, hashes & _PACKED)
-                counts.append(np.where(values[at] == hashes & _PACKED, docs[at], 1).astype(np.int32))
-                drawn = weighted_samples(hashes, times * idf(counts[-1], total)) if len(hashes) else hashes
+                n = np.ones(len(hashes), np.int32)
+                maybe = np.flatnonzero(may_be_counted[hashes & _MARKS])
+                sought = hashes[maybe] & _PACKED
+                at = np.searchsorted(values, sought)
+                n[maybe] = np.where(values[at] == sought, docs[at], 1)
+                counts.append(n)
+                drawn = weighted_samples(hashes, times * idf(n, total), usual) if len(hashes) else hashes
                 bands.append(hash_windows(drawn, ROWS)[::ROWS].view(np.int64))
                 # 16 bits of each sample tell well enough whether two documents drew the same.
                 samples.append(mix(drawn).astype(np.uint16).tobytes())

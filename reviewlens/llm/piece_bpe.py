@@ -98,25 +98,48 @@ def bpe_encode(text: Column, tokens: list[bytes]) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        encode = worker_cache("pieces", content, lambda: text_encoder(_tokens(content)))
-        return pd.Series([encode(text) for text in texts_or_empty(texts)], dtype=object)
+        return pd.Series(_encoded(texts, content), dtype=object)
 
     # Spark repeats deterministic calls for each use of their result, and this one is costly.
     return ids.asNondeterministic()(text)
 
 
+def bpe_encode_and_decode(text: Column, tokens: list[bytes]) -> Column:
+    """``ids`` of a text column as by ``bpe_encode``, and ``decoded``, the bytes that these ids stand for.
+
+    One call for both keeps one Python worker busy for each task, where two calls take two.
+    """
+    content = b"\n".join(map(base64.b64encode, tokens))
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = _encoded(texts, content)
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(_decoded(ids, content), dtype=object)})
+
+    return both.asNondeterministic()(text)
+
+
 def bpe_decode(ids: Column, tokens: list[bytes]) -> Column:
     """The bytes that a column of ids stands for; null ids give none."""
     content = b"\n".join(map(base64.b64encode, tokens))
 
     @F.pandas_udf("binary")
     def decoded(rows: pd.Series) -> pd.Series:
-        token = _tokens(content).__getitem__
-        return pd.Series([b"" if row is None else b"".join(map(token, row.tolist())) for row in rows], dtype=object)
+        return pd.Series(_decoded(rows, content), dtype=object)
 
     return decoded(ids)
 
 
+def _encoded(texts: Iterable[str | None], content: bytes) -> list[np.ndarray]:
+    encode = worker_cache("pieces", content, lambda: text_encoder(_tokens(content)))
+    return [encode(text) for text in texts_or_empty(texts)]
+
+
+def _decoded(rows: Iterable[np.ndarray | None], content: bytes) -> list[bytes]:
+    token = _tokens(content).__getitem__
+    return [b"" if row is None else b"".join(map(token, row.tolist())) for row in rows]
+
+
 @cache
 def _tokens(content: bytes) -> list[bytes]:
     return [base64.b64decode(line) for line in content.split(b"\n")]

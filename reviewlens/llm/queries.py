@@ -103,13 +103,13 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id, ids, n_tokens`` and digests of a document's ids and of the bytes they decode to."""
     limit_batches(docs.sparkSession)
     tokens = piece_bpe.read_ranks(ranks_path)
-    encoded = docs.select("doc_id", piece_bpe.bpe_encode(F.col("text"), tokens).alias("ids"))
+    encoded = docs.select("doc_id", piece_bpe.bpe_encode_and_decode(F.col("text"), tokens).alias("both")).select("doc_id", "both.*")
     return encoded.select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(piece_bpe.bpe_decode(F.col("ids"), tokens), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -7,6 +7,7 @@ space; A-Z count as a-z.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,11 +15,12 @@ import numpy as np
 _random = np.random.default_rng(20)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 _WINDOW_FACTORS = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+_IN_WORD = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
+NOT_SPACE = bytes(b != 32 and not 9 <= b <= 13 for b in range(256))
 
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 
 
 class Words(NamedTuple):
@@ -29,25 +31,36 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def hash_words(texts: Sequence[str | None], in_word: np.ndarray = _IN_WORD) -> Words:
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of a number, modulo 2^64."""
+    powers = np.full(size, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, out=powers)
+
+
+@cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, enough for most slices of texts."""
+    size = BATCH_BYTES + BATCH_BYTES // 4
+    return _powers(_BASE, size), _powers(_INVERSE, size)
+
+
+def hash_words(texts: Sequence[str | None], in_word: bytes = _IN_WORD) -> Words:
     """Words of whole texts; a null text has none. ``in_word`` tells which bytes belong to words."""
     encoded = [b"" if t is None else t.encode() for t in texts]
-    data = np.frombuffer(b" ".join([*encoded, b""]).lower(), np.uint8)
+    joined = b" ".join([*encoded, b""]).lower()
     text_starts = np.cumsum([0, *(len(t) + 1 for t in encoded)])
-    inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = in_word[data]
-    edges = np.flatnonzero(np.diff(inside))
+    inside = np.frombuffer(b"".join([b"\0", joined.translate(in_word), b"\0"]), bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     # Prefix sums of byte value times position power; dividing by the first power makes the
     # hash of a word independent of where it stands.
-    powers = np.full(len(data) + 1, _BASE, np.uint64)
-    powers[0] = 1
-    np.cumprod(powers, out=powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
-    inverse = np.full(len(data) + 1, pow(_BASE, -1, 2**64), np.uint64)
-    inverse[0] = 1
-    np.cumprod(inverse, out=inverse)
+    powers, inverse = _usual_powers()
+    if len(joined) > len(powers):
+        powers, inverse = _powers(_BASE, len(joined)), _powers(_INVERSE, len(joined))
+    sums = np.zeros(len(joined) + 1, np.uint64)
+    values = _BYTE_VALUES.take(np.frombuffer(joined, np.uint8))
+    np.cumsum(np.multiply(values, powers[: len(joined)], out=values), out=sums[1:])
     return Words(mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, text_starts))
 
 

@@ -127,3 +127,16 @@ def test_rare_shingles_have_weights_of_their_own(spark):
     counts = {r.doc_id: sorted(np.frombuffer(r.counts, np.int32).tolist()) for r in signs}
     assert counts == {i: [1, 3] if i < 4 else [1, 2] if i < 6 else [1] for i in range(1, 401)}
     assert nd.idf(np.array([1, 2, 3]), 400).tolist() == sorted(set(nd.idf(np.array([1, 2, 3]), 400)), reverse=True)
+
+
+def test_samples_are_the_smallest_of_all_elements():
+    rng = np.random.default_rng(2)
+    factors, tables, _ = nd._draws(1.0)
+    for heaviest in (0.5, 1.0, 3.0):
+        hashes = np.sort(rng.integers(0, 2**63, 200, dtype=np.uint64))
+        weights = rng.choice([0.1, 0.4, 1.0, 2.5, 3.0], 200).clip(max=heaviest)
+        places = (hashes >> np.uint64(32)).astype(np.uint32) * factors >> np.uint32(16)
+        t, log_a = nd._draw(tables, places, weights)
+        best = log_a.argmin(axis=1)
+        expected = hashes[best] + t[np.arange(len(best)), best].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        assert nd.weighted_samples(hashes, weights).tolist() == expected.tolist()
