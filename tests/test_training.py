@@ -101,3 +101,11 @@ def test_als_blocks_stay_few_for_the_largest_table():
 
     assert blocks_for(0) == blocks_for(2_000_000) == 1
     assert blocks_for(2**31) ** 2 < 2_000_000
+
+
+def test_ratings_of_millions_train_in_one_block():
+    """With several blocks, training moves most factors once for each of them."""
+    from reviewlens.plans.training import blocks_for
+
+    assert blocks_for(5_000_000) == blocks_for(16_000_000) == 1
+    assert blocks_for(16_000_001) == 2
