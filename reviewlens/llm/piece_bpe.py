@@ -88,7 +88,7 @@ def text_encoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable[
         ids = iter(processor.encode([m for part in parts for m in part], num_threads=1))
         return [np.array([i for _ in part for i in next(ids)], np.int32).tobytes() for part in parts]
 
-    words = WordCache(encode, b"".join, CACHE_BYTES // 2)
+    words = WordCache(encode, b"".join, CACHE_BYTES // 4)
     return lambda text: np.frombuffer(words(text), np.int32)
 
 
@@ -112,11 +112,11 @@ def bpe_encode_and_decode(text: Column, tokens: list[bytes]) -> Column:
     content = b"\n".join(map(base64.b64encode, tokens))
 
     @F.pandas_udf("ids array<int>, decoded binary")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def bytes_and_ids(texts: pd.Series) -> pd.DataFrame:
         ids = _encoded(texts, content)
         return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(_decoded(ids, content), dtype=object)})
 
-    return both.asNondeterministic()(text)
+    return bytes_and_ids.asNondeterministic()(text)
 
 
 def bpe_decode(ids: Column, tokens: list[bytes]) -> Column:
