@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import recommend as REC
+from reviewlens.operators import training as TR
+from reviewlens.operators.renumber import with_factors
 from reviewlens.operators.topk import among_best_by_dot, top_items_by_dot
 
 CATALOGUE = (
@@ -256,3 +258,24 @@ def test_many_items_and_pools_match_brute_force(spark, budget):
         scored, items, 700, query_vec="vec", item_key="iid", item_vec="vec", items_per_block=2100, broadcast_bytes=budget
     )
     assert {(r.qid, r.iid) for r in inside.collect()} == {(i, int(j)) for i in range(31) for j in best[i][690:700]}
+
+
+def test_lists_of_a_large_model_are_the_best_by_score(spark):
+    """Made-up factors whose scores are exact and often equal."""
+    ratings = spark.createDataFrame([(1, 1, 4.0)], "user_id_numeric int, business_id_numeric int, stars double")
+    rng = np.random.default_rng(3)
+    users, items = rng.integers(-4, 5, (40, 3)) / 2, rng.integers(-8, 9, (3_000, 3)) / 4
+    tables = [
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors, 1)], "id int, features array<float>")
+        for vectors in (users, items)
+    ]
+    model = with_factors(TR.fit_als(ratings, rank=3, max_iter=1, num_blocks=1), *tables)
+    got = {}
+    for r in sorted(REC.rank_for_known_users(model, 10, few_items=2_999).collect()):
+        got.setdefault(r.user_id_numeric, []).append((r["rank"], r.business_id_numeric, r.score))
+    assert got.keys() == set(range(1, 41))
+    for user, vector in enumerate(users, 1):
+        scores = items @ vector
+        listed = np.argsort(-scores, kind="stable")[:10]
+        best = sorted(((scores[i], int(i) + 1) for i in listed), reverse=True)
+        assert got[user] == [(n, item, score) for n, (score, item) in enumerate(best, 1)]
