@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import compression_quality, exact_duplicates, near_duplicates, queries
-from reviewlens.llm.membership import among
+from reviewlens.llm.membership import without
 from reviewlens.llm.storage import read_table, settled, stored
 
 
@@ -63,7 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame:
-    """The documents but for those that are rejected. Only texts that may have to go are shuffled."""
-    going = settled(judged.groupBy("doc_id").agg(F.bool_and(rejected).alias("going")).where("going").select("doc_id"))
-    may_go = among(going, "doc_id")
-    return docs.where(~may_go).union(docs.where(may_go).join(going, "doc_id", "left_anti").select(docs.columns))
+    """The documents but for those that are rejected."""
+    going = judged.groupBy("doc_id").agg(F.bool_and(rejected).alias("going")).where("going").select("doc_id")
+    return without(docs, settled(going), "doc_id")

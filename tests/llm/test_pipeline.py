@@ -35,6 +35,17 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, folder):
     assert kept.count(None) == 2
 
 
+def test_exact_copies_go_without_python_workers(spark):
+    rows = [(i, f"text {i // 2}", "x") for i in range(2_000)] + [(None, "text 0", "y"), (5_000, "alone", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bits string").repartition(3)
+    left = corpus_pipeline.drop_copies(spark, docs, "")
+    assert "Python" not in left._jdf.queryExecution().executedPlan().toString()
+    assert left.columns == docs.columns
+    # The row without an id comes first in its group, so both others with its text go.
+    assert set(map(tuple, left.collect())) == {r for r in rows if r[0] is None or r[0] and r[0] % 2 == 0}
+    assert left.count() == 1_001
+
+
 def test_corpus_queries_describe_every_document(spark, folder):
     text = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect() if r.doc_id is not None}
     encoded = queries.encoded_documents(spark, folder)
